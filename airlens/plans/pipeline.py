@@ -1,0 +1,32 @@
+"""Multi-stage jobs that write their tables to shared storage.
+
+Each stage writes its result as Parquet and continues from the stored copy,
+so lineage stays short and a lost executor only recomputes from the last
+written table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from airlens.operators import clean
+from airlens.sources.tables import write_and_reload, write_table
+
+
+def build_daily_table(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
+    """Clean the raw history into the dense daily table at out_dir/daily.
+
+    Also writes out_dir/rejects: the number of readings whose time text did
+    not parse, so a change in the feed's time format is visible.
+    """
+    parsed = raw.select("ingest_seq", *clean.RECORD_FIELDS,
+                        clean.parse_timestamp("last_update").alias("reading_ts"))
+    rejects = parsed.agg(F.count_if(F.col("reading_ts").isNull()).alias("n_bad_timestamps"))
+    write_table(rejects, f"{out_dir}/rejects")
+    kept = write_and_reload(
+        spark, clean.latest_per_day(parsed.where(F.col("reading_ts").isNotNull())), f"{out_dir}/latest_per_day"
+    )
+    grid = clean.build_grid(kept, clean.station_dim(kept))
+    daily = clean.fill_station_gaps(clean.attach_observations(grid, kept)).select(*clean.DAILY_COLUMNS)
+    return write_and_reload(spark, daily, f"{out_dir}/daily", partition_by=("pollutant_id",))
