@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airlens.operators import clean, health
+from airlens.operators import clean, explore, health
 from airlens.plans.pipeline import build_daily_table
 from airlens.session import new_run_dir, use_utc
 from airlens.sources.tables import read_table
@@ -89,3 +89,73 @@ def classify_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.attach_advice(classify_health(spark, data_dir), _table(spark, data_dir, "health_advice"))
+
+
+# ---- browsing the merged table ---------------------------------------------------
+
+def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.normalize_rows(_table(spark, data_dir, "merged_days"))
+
+
+def normalize_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _rows(spark, data_dir)
+
+
+def filter_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.filter_readings(_rows(spark, data_dir), state="Varanta", station="", date="2026-03-15")
+
+
+def search_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.search_stations(_rows(spark, data_dir), "road")
+
+
+def list_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.list_states(_rows(spark, data_dir))
+
+
+def list_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.list_stations(_rows(spark, data_dir))
+
+
+def list_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.list_dates(_rows(spark, data_dir))
+
+
+def station_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.station_snapshot(_rows(spark, data_dir))
+
+
+def pollutant_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.pollutant_summary(station_snapshot(spark, data_dir))
+
+
+def station_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.station_trend(_rows(spark, data_dir))
+
+
+def map_markers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.map_markers(_rows(spark, data_dir), pollutant="PM2.5", date="", pick="earliest")
+
+
+def station_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.station_conditions(station_snapshot(spark, data_dir))
+
+
+def marker_colours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.marker_colours(_table(spark, data_dir, "merged_days"))
+
+
+def select_pollutants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.select_pollutants(_table(spark, data_dir, "merged_days"), ["PM2.5", "NO2"], require_value=True)
+
+
+def imputation_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.imputation_share(_table(spark, data_dir, "merged_days"))
+
+
+def date_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.date_keys(_table(spark, data_dir, "merged_days"))
+
+
+def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return explore.calendar_features(_table(spark, data_dir, "merged_days"))
