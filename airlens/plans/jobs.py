@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airlens.operators import clean, explore, health
-from airlens.plans.pipeline import build_daily_table
+from airlens.config import AUX_COLUMNS, TrainingParams
+from airlens.operators import clean, explore, features, health
+from airlens.plans.pipeline import FeatureSet, build_daily_table, build_feature_set
 from airlens.session import new_run_dir, use_utc
 from airlens.sources.tables import read_table
 
@@ -159,3 +160,84 @@ def date_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.calendar_features(_table(spark, data_dir, "merged_days"))
+
+
+# ---- city series and model features ------------------------------------------------
+
+def _features(spark: SparkSession, data_dir: str, write: bool = False) -> FeatureSet:
+    merged = _table(spark, data_dir, "merged_days")
+    out = new_run_dir(spark, "features") if write else None
+    return build_feature_set(spark, merged, TrainingParams(), out)
+
+
+def city_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _features(spark, data_dir).daily
+
+
+def eligible_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _features(spark, data_dir).eligible
+
+
+def keep_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _features(spark, data_dir).kept
+
+
+def city_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _features(spark, data_dir).panel
+
+
+def align_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _features(spark, data_dir).aligned
+
+
+def attach_aux(spark: SparkSession, data_dir: str) -> DataFrame:
+    fs = _features(spark, data_dir)
+    return fs.with_aux.select("pollutant_id", "city", "date", *AUX_COLUMNS)
+
+
+def city_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _features(spark, data_dir).locations
+
+
+def index_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _features(spark, data_dir).index
+
+
+def target_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.target_lags(_features(spark, data_dir).aligned)
+
+
+def rolling_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.rolling_means(_features(spark, data_dir).aligned)
+
+
+def rolling_std(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.rolling_std(_features(spark, data_dir).aligned)
+
+
+def weather_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.weather_lag_features(_features(spark, data_dir).aligned)
+
+
+def delta_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.delta_targets(_features(spark, data_dir).aligned)
+
+
+def build_city_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _features(spark, data_dir, write=True).features
+
+
+def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _features(spark, data_dir).selected
+
+
+def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _features(spark, data_dir).complete.select("pollutant_id", "city", "date")
+
+
+def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _features(spark, data_dir).split
+
+
+def training_gates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _features(spark, data_dir).gates

@@ -19,7 +19,18 @@ _NUMBER = (
     "THEN TRY_CAST(regexp_replace({c}, '^\\s+|\\s+$', '', 'g') AS DOUBLE) END"
 )
 
-_INCLUDE = re.compile(r"\{\{([a-z_0-9]+)(?::([a-z_0-9.]+))?\}\}")
+# Nearest non-null (position, value) before and after each row, per column:
+# {{around:partition cols|col1,col2}} over a position column i.
+_AROUND = (
+    "last_value(CASE WHEN {c} IS NOT NULL THEN {{'i': i, 'v': {c}}} END IGNORE NULLS) OVER "
+    "(PARTITION BY {p} ORDER BY i ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS p_{c}, "
+    "first_value(CASE WHEN {c} IS NOT NULL THEN {{'i': i, 'v': {c}}} END IGNORE NULLS) OVER "
+    "(PARTITION BY {p} ORDER BY i ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS n_{c}"
+)
+# Linear fill from those points: {{ramp:col1,col2}}.
+_RAMP = "coalesce({c}, p_{c}.v + (n_{c}.v - p_{c}.v) * (i - p_{c}.i) / (n_{c}.i - p_{c}.i), p_{c}.v, n_{c}.v) AS {c}"
+
+_INCLUDE = re.compile(r"\{\{([a-z_0-9]+)(?::([^}]*))?\}\}")
 
 
 def names() -> list[str]:
@@ -34,6 +45,11 @@ def statement(name: str) -> str:
     def expand(m: re.Match) -> str:
         if m.group(1) == "number":
             return _NUMBER.format(c=m.group(2))
+        if m.group(1) == "around":
+            part, cols = m.group(2).split("|")
+            return ", ".join(_AROUND.format(c=c.strip(), p=part) for c in cols.split(","))
+        if m.group(1) == "ramp":
+            return ", ".join(_RAMP.format(c=c.strip()) for c in m.group(2).split(","))
         return statement(m.group(1))
 
     return _INCLUDE.sub(expand, text)

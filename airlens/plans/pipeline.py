@@ -7,10 +7,13 @@ written table.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlens.operators import clean
+from airlens.config import TrainingParams
+from airlens.operators import city, clean, features
 from airlens.sources.tables import write_and_reload, write_table
 
 
@@ -30,3 +33,91 @@ def build_daily_table(spark: SparkSession, raw: DataFrame, out_dir: str) -> Data
     grid = clean.build_grid(kept, clean.station_dim(kept))
     daily = clean.fill_station_gaps(clean.attach_observations(grid, kept)).select(*clean.DAILY_COLUMNS)
     return write_and_reload(spark, daily, f"{out_dir}/daily", partition_by=("pollutant_id",))
+
+
+class FeatureSet:
+    """Every table of the feature stage, planned on first use.
+
+    Steps that check a side's size before broadcasting run a small job when
+    planned, so each table is only planned when a caller asks for it.
+    """
+
+    def __init__(self, spark: SparkSession, merged: DataFrame, params: TrainingParams, out_dir: str | None):
+        self.spark, self.merged, self.params, self.out_dir = spark, merged, params, out_dir
+
+    @cached_property
+    def daily(self) -> DataFrame:
+        return city.city_daily(self.merged)
+
+    @cached_property
+    def eligible(self) -> DataFrame:
+        return city.eligible_cities(self.daily, self.params.min_days)
+
+    @cached_property
+    def kept(self) -> DataFrame:
+        return city.keep_cities(self.daily, self.eligible)
+
+    @cached_property
+    def panel(self) -> DataFrame:
+        return city.city_panel(self.kept)
+
+    @cached_property
+    def index(self) -> DataFrame:
+        return city.index_cities(self.eligible)
+
+    @cached_property
+    def locations(self) -> DataFrame:
+        return city.city_locations(self.kept)
+
+    @cached_property
+    def aligned(self) -> DataFrame:
+        return city.align_panel(self.panel, self.eligible.select("pollutant_id", "city"))
+
+    @cached_property
+    def with_aux(self) -> DataFrame:
+        return city.attach_aux(self.aligned, self.merged)
+
+    @cached_property
+    def features(self) -> DataFrame:
+        attrs = self.index.join(self.locations, ["pollutant_id", "city"], "left").select(
+            "pollutant_id", "city", "node_id", "lat", "lon"
+        )
+        feats = features.build_city_features(self.with_aux, attrs)
+        if self.out_dir is not None:
+            feats = write_and_reload(self.spark, feats, f"{self.out_dir}/features", partition_by=("pollutant_id",))
+        return feats
+
+    @cached_property
+    def flags(self) -> DataFrame:
+        return features.feature_flags(self.features).persist()
+
+    @cached_property
+    def selected(self) -> DataFrame:
+        return features.select_features(self.features)
+
+    @cached_property
+    def complete(self) -> DataFrame:
+        return features.complete_rows(self.features, self.flags)
+
+    @cached_property
+    def split(self) -> DataFrame:
+        return features.time_split(self.complete, self.params).persist()
+
+    @cached_property
+    def tagged(self) -> DataFrame:
+        return features.with_split(self.complete, self.split)
+
+    @cached_property
+    def gates(self) -> DataFrame:
+        return features.training_gates(self.spark, self.eligible, self.aligned, self.tagged, self.params)
+
+
+def build_feature_set(
+    spark: SparkSession, merged: DataFrame, params: TrainingParams = TrainingParams(), out_dir: str | None = None
+) -> FeatureSet:
+    """Plan the feature stage from the merged table.
+
+    With out_dir, the feature table is written there partitioned by pollutant
+    and every later step reads the stored copy.
+    """
+    return FeatureSet(spark, merged, params, out_dir)
