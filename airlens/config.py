@@ -92,3 +92,6 @@ class TrainingParams:
     exact_quantiles: bool = True
     parallel_fits: int = 8
     pollutants: tuple[str, ...] = field(default=POLLUTANTS)
+
+
+FEATURES_ORDER: tuple[str, ...] = tuple(feature_columns())

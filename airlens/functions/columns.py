@@ -51,7 +51,7 @@ def coerce_number(c: str | Column) -> Column:
 def parse_iso_date(c: str | Column) -> Column:
     """Type strict yyyy-MM-dd text as a date; other text becomes null."""
     col = _col(c)
-    return F.when(col.rlike(_ISO_DATE), F.try_to_date(col, F.lit("yyyy-MM-dd")))
+    return F.when(col.rlike(_ISO_DATE), F.try_to_date(col, "yyyy-MM-dd"))
 
 
 def day_first_text(c: str | Column) -> Column:

@@ -8,12 +8,18 @@ under a fresh folder in the shared space named by spark.checkpoint.dir.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from airlens.config import AUX_COLUMNS, TrainingParams
-from airlens.operators import clean, explore, features, health
-from airlens.plans.pipeline import FeatureSet, build_daily_table, build_feature_set
+from pyspark.sql import functions as F
+
+from airlens.config import AUX_COLUMNS, FEATURES_ORDER, TrainingParams
+from airlens.operators import clean, explore, features, forecast, health, model, profile, scaling, weather
+from airlens.sources import csv_io, feed
+from airlens.sources import weather as weather_src
+from airlens.streaming import feed as stream_feed
+from airlens.streaming import readings as stream_readings
+from airlens.plans import training
+from airlens.plans.pipeline import FeatureSet, build_daily_table, build_feature_set, build_merged_table
 from airlens.session import new_run_dir, use_utc
-from airlens.sources.tables import read_table
+from airlens.sources.tables import read_table, table_path
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -164,10 +170,9 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- city series and model features ------------------------------------------------
 
-def _features(spark: SparkSession, data_dir: str, write: bool = False) -> FeatureSet:
+def _features(spark: SparkSession, data_dir: str) -> FeatureSet:
     merged = _table(spark, data_dir, "merged_days")
-    out = new_run_dir(spark, "features") if write else None
-    return build_feature_set(spark, merged, TrainingParams(), out)
+    return build_feature_set(spark, merged, TrainingParams(), new_run_dir(spark, "features"))
 
 
 def city_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,7 +229,7 @@ def delta_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_city_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _features(spark, data_dir, write=True).features
+    return _features(spark, data_dir).features
 
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,3 +246,244 @@ def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_gates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _features(spark, data_dir).gates
+
+
+# ---- scaling, models and forecasts ---------------------------------------------------
+
+def _trained(fs: FeatureSet) -> DataFrame:
+    return training.trained_pollutants(fs.gates)
+
+
+def _train_rows(fs: FeatureSet) -> tuple[DataFrame, DataFrame]:
+    trained = _trained(fs)
+    selected = fs.selected.join(trained, "pollutant_id", "left_semi")
+    rows = fs.tagged.join(trained, "pollutant_id", "left_semi").where(F.col("split") == "train")
+    return rows, selected
+
+
+def robust_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows, selected = _train_rows(_features(spark, data_dir))
+    return scaling.robust_scale(rows, selected, FEATURES_ORDER, exact=True)
+
+
+def robust_scale_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows, selected = _train_rows(_features(spark, data_dir))
+    return scaling.robust_scale(rows, selected, FEATURES_ORDER, exact=False)
+
+
+def naive_baseline_mae(spark: SparkSession, data_dir: str) -> DataFrame:
+    fs = _features(spark, data_dir)
+    return model.naive_baseline_mae(fs.tagged, _trained(fs))
+
+
+def _run(spark: SparkSession, data_dir: str) -> str:
+    fs = _features(spark, data_dir)
+    return training.current_run(spark, fs, table_path(data_dir, "merged_days"))
+
+
+def train_delta_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{_run(spark, data_dir)}/metrics")
+
+
+def evaluate_delta_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    metrics = train_delta_models(spark, data_dir)
+    return metrics.select("pollutant_id", "horizon", "n_test", F.col("model_mae").alias("mae"))
+
+
+SUMMARY_SCHEMA = (
+    "trained_at timestamp, pollutant string, horizon int, cities bigint, days bigint, "
+    "features int, test_mae double, total_models int"
+)
+
+
+def training_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.schema(SUMMARY_SCHEMA).json(f"{_run(spark, data_dir)}/summary")
+
+
+def save_load_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training.reload_check(spark, _run(spark, data_dir))
+
+
+def latest_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    fs = _features(spark, data_dir)
+    latest = forecast.latest_features(fs.features, fs.flags, _trained(fs))
+    return latest.select("pollutant_id", "city", "date", F.col("target_t").alias("today_value"), "node_id")
+
+
+def _latest(fs: FeatureSet) -> DataFrame:
+    return forecast.latest_features(fs.features, fs.flags, _trained(fs))
+
+
+def publish_forecast_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{_run(spark, data_dir)}/snapshot/cities")
+
+
+def _forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _run(spark, data_dir)
+    return training.score_snapshot(
+        spark, run, _table(spark, data_dir, "health_bands"), _table(spark, data_dir, "health_advice")
+    )
+
+
+def forecast_all_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _forecasts(spark, data_dir)
+
+
+def known_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.known_cities(_latest(_features(spark, data_dir)))
+
+
+def station_city_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.station_city_map(_table(spark, data_dir, "merged_days"))
+
+
+def normalize_request_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.normalize_request_keys(_table(spark, data_dir, "forecast_requests"))
+
+
+def resolve_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    fs = _features(spark, data_dir)
+    return forecast.resolve_city(
+        normalize_request_keys(spark, data_dir), forecast.station_city_map(fs.merged), forecast.known_cities(_latest(fs))
+    )
+
+
+def answer_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.answer_requests(
+        normalize_request_keys(spark, data_dir), resolve_city(spark, data_dir), _forecasts(spark, data_dir)
+    )
+
+
+def compare_naive_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.compare_naive_baseline(answer_forecast_requests(spark, data_dir))
+
+
+def pollutant_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.pollutant_coverage(_latest(_features(spark, data_dir)))
+
+
+def _city_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    fs = _features(spark, data_dir)
+    return forecast.city_list(_latest(fs), fs.locations)
+
+
+def list_forecast_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.list_forecast_cities(_city_list(spark, data_dir))
+
+
+def suggest_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.suggest_cities(list_forecast_cities(spark, data_dir), k=20)
+
+
+def report_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.report_columns(_forecasts(spark, data_dir))
+
+
+# ---- landing feed pages ---------------------------------------------------------------
+
+def flatten_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.flatten_feed_pages(_table(spark, data_dir, "feed_pages"))
+
+
+def skip_if_collected(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.skip_if_collected(_table(spark, data_dir, "feed_pages"), _table(spark, data_dir, "aq_readings"))
+
+
+def union_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.union_history(_table(spark, data_dir, "aq_readings"), flatten_feed_pages(spark, data_dir))
+
+
+def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.distinct_rows(_table(spark, data_dir, "aq_readings"))
+
+
+def ingest_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    appended = f"{new_run_dir(spark, 'history')}/appended"
+    history = [table_path(data_dir, "aq_readings"), appended]
+    return feed.ingest_feed_pages(spark, _table(spark, data_dir, "feed_pages"), history, appended)
+
+
+def stream_ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    run = new_run_dir(spark, "stream_ingest")
+    stream_feed.stream_ingest(spark, data_dir, f"{run}/history", f"{run}/checkpoint", pattern="feed_pages.parquet")
+    return stream_feed.read_ingested(spark, f"{run}/history")
+
+
+def stream_latest_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    run = new_run_dir(spark, "stream_latest")
+    stream_readings.stream_latest_per_day(
+        spark, data_dir, f"{run}/days", f"{run}/checkpoint", pattern="aq_readings.parquet"
+    )
+    return stream_readings.read_closed_days(spark, f"{run}/days")
+
+
+# ---- weather and the merged table -----------------------------------------------------
+
+def load_weather_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weather_src.load_weather_payloads(_table(spark, data_dir, "weather_payloads"))
+
+
+def weather_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weather.weather_requests(clean_daily_readings(spark, data_dir))
+
+
+def fill_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    kept = latest_per_day(spark, data_dir)
+    return weather.fill_weather(clean.station_dim(kept).select("station"), kept, load_weather_payloads(spark, data_dir))
+
+
+def merge_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "merged")
+    daily = build_daily_table(spark, _table(spark, data_dir, "aq_readings"), run)
+    kept = spark.read.parquet(f"{run}/latest_per_day")
+    return build_merged_table(spark, daily, kept, _table(spark, data_dir, "weather_payloads"), run)
+
+
+def interpolate_linear(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weather.interpolate_avg(_table(spark, data_dir, "merged_days"))
+
+
+def export_merged_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = f"{new_run_dir(spark, 'export')}/merged_csv"
+    csv_io.export_merged_csv(_table(spark, data_dir, "merged_days"), path)
+    return spark.read.schema(EXPORT_SCHEMA).options(**csv_io.READ_BACK_OPTIONS).csv(path)
+
+
+EXPORT_SCHEMA = (
+    "last_update string, station string, city string, state string, country string, latitude double, "
+    "longitude double, pollutant_id string, min_value double, max_value double, avg_value double, "
+    "temperature double, humidity double, wind_speed double, wind_direction double"
+)
+
+
+def reload_merged_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = f"{new_run_dir(spark, 'export')}/merged_csv"
+    csv_io.export_merged_csv(_table(spark, data_dir, "merged_days"), path)
+    return csv_io.reload_merged_csv(spark, path)
+
+
+def profile_data_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = _table(spark, data_dir, "aq_readings")
+    parsed = clean.drop_bad_timestamps(raw)
+    kept = clean.latest_per_day(parsed)
+    grid = clean.attach_observations(clean.build_grid(kept, clean.station_dim(kept)), kept)
+    filled = clean.fill_station_gaps(grid)
+    return profile.profile_data_stages(raw, parsed, kept, grid, filled)
+
+
+# ---- the scheduled run ------------------------------------------------------------------
+
+def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    from airlens.plans.refresh import daily_refresh as run_refresh
+
+    use_utc(spark)
+    root = new_run_dir(spark, "refresh")
+    return run_refresh(
+        spark,
+        pages=_table(spark, data_dir, "feed_pages"),
+        base_history=table_path(data_dir, "aq_readings"),
+        payloads=_table(spark, data_dir, "weather_payloads"),
+        root=root,
+    )

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlens.config import TrainingParams
-from airlens.operators import city, clean, features
+from airlens.operators import city, clean, features, weather
+from airlens.sources.weather import load_weather_payloads
 from airlens.sources.tables import write_and_reload, write_table
 
 
@@ -121,3 +122,12 @@ def build_feature_set(
     and every later step reads the stored copy.
     """
     return FeatureSet(spark, merged, params, out_dir)
+
+
+def build_merged_table(spark: SparkSession, daily: DataFrame, kept: DataFrame, payloads: DataFrame,
+                       out_dir: str) -> DataFrame:
+    """Join filled per-station weather onto the daily table and replace out_dir/merged whole."""
+    stations = daily.select("station").distinct()
+    filled = weather.fill_weather(stations, kept, load_weather_payloads(payloads))
+    merged = weather.merge_daily_weather(daily, filled)
+    return write_and_reload(spark, merged, f"{out_dir}/merged", partition_by=("pollutant_id",))
