@@ -53,7 +53,7 @@ def fill_forward_backward(
 
 
 def interpolate_linear(
-    df: DataFrame, cols: Sequence[str], keys: Sequence[str], order: Sequence[str | Column] = ("date",)
+    df: DataFrame, cols: Sequence[str], keys: Sequence[str], order: Sequence[str] = ("date",)
 ) -> DataFrame:
     """Linear interpolation in row position; edges take the nearest value.
 
@@ -62,7 +62,8 @@ def interpolate_linear(
     Values are treated as plain numbers (wind direction included).
     """
     base = _window(keys, order)
-    desc_order = [(F.col(o).desc() if isinstance(o, str) else o.desc()) for o in order]
+    # Ascending puts nulls first and descending puts them last: an exact reversal.
+    desc_order = [F.col(o).desc() for o in order]
     # Both passes order by the position too, so tied dates resolve the same way.
     pos = "__pos"
     out = df.withColumn(pos, F.row_number().over(base))

@@ -30,6 +30,15 @@ _AROUND = (
 # Linear fill from those points: {{ramp:col1,col2}}.
 _RAMP = "coalesce({c}, p_{c}.v + (n_{c}.v - p_{c}.v) * (i - p_{c}.i) / (n_{c}.i - p_{c}.i), p_{c}.v, n_{c}.v) AS {c}"
 
+# The feed's reading-time text typed as a timestamp: {{ts:col}}.
+_TS = (
+    "coalesce(try_strptime(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '%d-%m-%Y %H:%M:%S'), "
+    "try_strptime(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '%d-%m-%Y %H:%M'), "
+    "try_strptime(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '%d-%m-%Y'), "
+    "try_strptime(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '%Y-%m-%d %H:%M:%S'), "
+    "try_strptime(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '%Y-%m-%d'))"
+)
+
 _INCLUDE = re.compile(r"\{\{([a-z_0-9]+)(?::([^}]*))?\}\}")
 
 
@@ -45,6 +54,8 @@ def statement(name: str) -> str:
     def expand(m: re.Match) -> str:
         if m.group(1) == "number":
             return _NUMBER.format(c=m.group(2))
+        if m.group(1) == "ts":
+            return _TS.format(c=m.group(2))
         if m.group(1) == "around":
             part, cols = m.group(2).split("|")
             return ", ".join(_AROUND.format(c=c.strip(), p=part) for c in cols.split(","))
