@@ -68,12 +68,7 @@ LABEL_COLUMNS: tuple[str, ...] = tuple(f"target_{h}" for h in HORIZONS)
 
 @dataclass(frozen=True)
 class TrainingParams:
-    """Gates, split fractions and boosting settings for the delta models.
-
-    MLlib's squared-error boosting fits each tree to twice the residual, so a
-    step of 0.025 moves predictions as far per tree as a 0.05 learning rate on
-    the plain residual does.
-    """
+    """Gates, split fractions and boosting settings for the delta models."""
 
     min_days: int = 35
     min_panel_days: int = 20
@@ -83,12 +78,14 @@ class TrainingParams:
     validation_fraction: float = 0.15
     max_trees: int = 200
     max_depth: int = 4
-    step_size: float = 0.025
+    learning_rate: float = 0.05
     subsample: float = 0.8
     seed: int = 42
     max_bins: int = 64
     holdout_fraction: float = 0.10
+    holdout: str = "latest_dates"
     validation_tol: float = 1e-4
+    patience: int = 10
     exact_quantiles: bool = True
     parallel_fits: int = 8
     pollutants: tuple[str, ...] = field(default=POLLUTANTS)

@@ -1,25 +1,36 @@
 """Delta models: one boosted-tree regressor per (pollutant, horizon), pooled over cities.
 
 Each model predicts how much a city's level changes h days ahead from its
-scaled features. Fitting is MLlib's distributed GBT; the only driver loop is
-over the (pollutant, horizon) models, submitted concurrently from a small
-thread pool so their Spark jobs share the cluster.
+scaled features. Boosting starts from the training mean and adds MLlib
+regression trees, each fitted to the current residuals on a row subsample and
+shrunk by the learning rate; it stops once the latest tenth of the training
+dates, held out, has not improved for `patience` rounds. Every tree is an MLlib
+fit over the partitioned training rows; the driver only loops over rounds and
+over (pollutant, horizon) models, which a small thread pool submits
+concurrently so their Spark jobs share the cluster.
+
+MLlib's own GBTRegressor is not used: it gives its first tree full weight and
+stops at the first round without improvement, which over-fits noisy daily
+changes.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlens.config import HORIZONS, TrainingParams
+from airlens.config import HORIZONS, TrainingParams, pollutant_key
 
 VECTOR = "features_vec"
 HOLDOUT = "holdout"
+CHECKPOINT_EVERY = 10
 
 
 def assemble(rows: DataFrame, feature_list: Sequence[str]) -> DataFrame:
@@ -27,38 +38,97 @@ def assemble(rows: DataFrame, feature_list: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(feature_list), outputCol=VECTOR, handleInvalid="keep").transform(rows)
 
 
-def holdout_flag(params: TrainingParams) -> F.Column:
-    """A stable hashed share of training rows held out for early stopping."""
-    bucket = F.pmod(F.xxhash64("city", "date", F.lit(params.seed)), F.lit(1000))
-    return bucket < F.lit(int(params.holdout_fraction * 1000))
+def holdout_flag(train: DataFrame, params: TrainingParams) -> Column:
+    """The latest `holdout_fraction` of the training dates, held out for early stopping.
 
-
-def fit_delta_model(train: DataFrame, feature_list: Sequence[str], horizon: int, params: TrainingParams):
-    """Fit one squared-error GBT on the training rows to target_<horizon>.
-
-    Early stopping watches the hashed holdout share of the training rows;
-    validation dates are never used.
+    Holding out whole late days, rather than random rows, keeps neighbouring
+    days of the same city from leaking into the stopping signal, the same way
+    the test dates lie after the training dates. `holdout="hashed_rows"`
+    holds out a hashed share of rows instead.
+    """
+    if params.holdout == "hashed_rows":
+        bucket = F.pmod(F.xxhash64("city", "date", F.lit(params.seed)), F.lit(1000))
+        return bucket < F.lit(int(params.holdout_fraction * 1000))
+    day = F.unix_date("date")
+    cut = train.agg(F.percentile_approx(day, 1.0 - params.holdout_fraction, 10_000)).scalar()
+    return day > cut
+
+
+@dataclass
+class BoostedTrees:
+    """init + rate * (sum of tree predictions)."""
+
+    init: float
+    rate: float
+    trees: list = field(default_factory=list)
+
+    def predict(self, assembled: DataFrame, out: str = "prediction") -> DataFrame:
+        """Add the ensemble's prediction for rows that already carry the feature vector."""
+        cols = assembled.columns
+        acc = assembled.withColumn(out, F.lit(self.init))
+        for k, tree in enumerate(self.trees):
+            tmp = f"__t{k}"
+            acc = tree.setPredictionCol(tmp).transform(acc)
+            acc = acc.withColumn(out, F.col(out) + F.lit(self.rate) * F.col(tmp)).drop(tmp)
+        return acc.select(*cols, out)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        meta = {"init": self.init, "rate": self.rate, "n_trees": len(self.trees)}
+        spark.createDataFrame([(json.dumps(meta),)], "meta string").write.mode("overwrite").text(f"{path}/meta")
+        for k, tree in enumerate(self.trees):
+            tree.write().overwrite().save(f"{path}/tree_{k:04d}")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "BoostedTrees":
+        meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
+        trees = [DecisionTreeRegressionModel.load(f"{path}/tree_{k:04d}") for k in range(meta["n_trees"])]
+        return cls(meta["init"], meta["rate"], trees)
+
+
+def fit_delta_model(train: DataFrame, feature_list: Sequence[str], horizon: int, params: TrainingParams) -> BoostedTrees:
+    """Boost shrunk MLlib regression trees on target_<horizon>, with early stopping.
+
+    Rounds fit a depth-limited tree to the residuals of a `subsample` share
+    of the fitting rows; the current prediction of every row is kept in a
+    persisted column and checkpointed every few rounds so lineage stays short.
     """
-    gbt = GBTRegressor(
-        featuresCol=VECTOR,
-        labelCol=f"target_{horizon}",
-        maxIter=params.max_trees,
-        maxDepth=params.max_depth,
-        stepSize=params.step_size,
-        subsamplingRate=params.subsample,
-        seed=params.seed + horizon,
-        maxBins=params.max_bins,
-        validationIndicatorCol=HOLDOUT,
-        validationTol=params.validation_tol,
-        lossType="squared",
+    label = f"target_{horizon}"
+    seed = params.seed + horizon
+    base = assemble(train, feature_list).select(
+        VECTOR, F.col(label).alias("label"), holdout_flag(train, params).alias(HOLDOUT)
     )
-    data = assemble(train, feature_list).withColumn(HOLDOUT, holdout_flag(params))
-    return gbt.fit(data)
-
-
-def predict_delta(model, rows: DataFrame, feature_list: Sequence[str]) -> DataFrame:
+    init = base.where(~F.col(HOLDOUT)).agg(F.avg("label")).first()[0] or 0.0
+    model = BoostedTrees(float(init), params.learning_rate)
+    data = base.withColumn("f", F.lit(model.init)).persist()
+    best, stale = float("inf"), 0
+    for m in range(params.max_trees):
+        fitting = data.where(~F.col(HOLDOUT)).sample(fraction=params.subsample, seed=seed * 1000 + m)
+        tree = DecisionTreeRegressor(
+            featuresCol=VECTOR, labelCol="residual", maxDepth=params.max_depth, maxBins=params.max_bins,
+            seed=seed * 1000 + m,
+        ).fit(fitting.withColumn("residual", F.col("label") - F.col("f")))
+        model.trees.append(tree)
+        step = tree.setPredictionCol("__step").transform(data)
+        nxt = step.select(VECTOR, "label", HOLDOUT, (F.col("f") + F.lit(model.rate) * F.col("__step")).alias("f"))
+        nxt = nxt.checkpoint() if (m + 1) % CHECKPOINT_EVERY == 0 else nxt.persist()
+        loss = nxt.where(F.col(HOLDOUT)).agg(F.avg((F.col("label") - F.col("f")) ** 2)).first()[0]
+        data.unpersist()
+        data = nxt
+        if loss is None:
+            continue
+        if loss < best - params.validation_tol:
+            best, stale = loss, 0
+        else:
+            stale += 1
+            if stale >= params.patience:
+                break
+    data.unpersist()
+    return model
+
+
+def predict_delta(model: BoostedTrees, rows: DataFrame, feature_list: Sequence[str]) -> DataFrame:
     """Rows with the model's predicted change in a `prediction` column."""
-    return model.transform(assemble(rows, feature_list)).drop(VECTOR)
+    return model.predict(assemble(rows, feature_list)).drop(VECTOR)
 
 
 def fit_all(
@@ -66,7 +136,7 @@ def fit_all(
     feature_lists: Mapping[str, Sequence[str]],
     params: TrainingParams,
     horizons: Sequence[int] = HORIZONS,
-) -> dict[tuple[str, int], object]:
+) -> dict[tuple[str, int], BoostedTrees]:
     """Fit every (pollutant, horizon) model, several at a time."""
     jobs = [(p, h) for p in sorted(train_by_pollutant) for h in horizons]
     with ThreadPoolExecutor(max_workers=max(1, params.parallel_fits)) as pool:
@@ -75,13 +145,11 @@ def fit_all(
 
 
 def model_path(run_dir: str, pollutant: str, horizon: int) -> str:
-    from airlens.config import pollutant_key
-
     return f"{run_dir}/models/{pollutant_key(pollutant)}/h{horizon}"
 
 
-def load_model(run_dir: str, pollutant: str, horizon: int) -> GBTRegressionModel:
-    return GBTRegressionModel.load(model_path(run_dir, pollutant, horizon))
+def load_model(spark: SparkSession, run_dir: str, pollutant: str, horizon: int) -> BoostedTrees:
+    return BoostedTrees.load(spark, model_path(run_dir, pollutant, horizon))
 
 
 def error_table(predictions: DataFrame) -> DataFrame:

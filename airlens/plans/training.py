@@ -66,7 +66,7 @@ def train_run(spark: SparkSession, fs: FeatureSet, run_dir: str, trained_at: dt.
 
     predictions = []
     for (p, h), m in fitted.items():
-        m.write().overwrite().save(model.model_path(run_dir, p, h))
+        m.save(spark, model.model_path(run_dir, p, h))
         test = scaled.where((F.col("pollutant_id") == p) & (F.col("split") == "test"))
         predictions.append(
             model.predict_delta(m, test, lists[p]).select(
@@ -134,7 +134,7 @@ def score_snapshot(spark: SparkSession, run_dir: str, bands: DataFrame, advice:
     for p, cols in sorted(lists.items()):
         rows = scaled.where(F.col("pollutant_id") == p)
         for h in HORIZONS:
-            m = model.load_model(run_dir, p, h)
+            m = model.load_model(spark, run_dir, p, h)
             parts.append(model.predict_delta(m, rows, cols).select(
                 "pollutant_id", "city", F.lit(h).alias("horizon"), "prediction"))
     if not parts:
@@ -188,12 +188,12 @@ def reload_check(spark: SparkSession, run_dir: str) -> DataFrame:
     parts = []
     for p, cols in sorted(lists.items()):
         for h in HORIZONS:
-            m = model.load_model(run_dir, p, h)
+            m = model.load_model(spark, run_dir, p, h)
             test = scaled.where((F.col("pollutant_id") == p) & (F.col("split") == "test"))
             again = model.predict_delta(m, test, cols).select(
                 "pollutant_id", F.lit(h).alias("horizon"), "city", "date", F.col("prediction").alias("again")
             )
-            parts.append(again.withColumns({"n_trees": F.lit(m.getNumTrees), "n_features": F.lit(len(cols))}))
+            parts.append(again.withColumns({"n_trees": F.lit(len(m.trees)), "n_features": F.lit(len(cols))}))
     if not parts:
         return spark.createDataFrame([], "pollutant_id string, horizon int, n_trees int, n_features int, "
                                          "n_cities bigint, max_abs_diff double")
