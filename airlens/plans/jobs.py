@@ -17,7 +17,7 @@ from airlens.sources import weather as weather_src
 from airlens.streaming import feed as stream_feed
 from airlens.streaming import readings as stream_readings
 from airlens.plans import training
-from airlens.plans.pipeline import FeatureSet, build_daily_table, build_feature_set, build_merged_table
+from airlens.plans.stages import FeatureSet, build_daily_table, build_feature_set, build_merged_table
 from airlens.session import new_run_dir, use_utc
 from airlens.sources.tables import read_table, table_path
 

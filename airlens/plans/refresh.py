@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from airlens.config import TrainingParams
 from airlens.operators import forecast
 from airlens.operators.features import pollutant_list
-from airlens.plans.pipeline import build_daily_table, build_feature_set, build_merged_table
+from airlens.plans.stages import build_daily_table, build_feature_set, build_merged_table
 from airlens.plans.training import publish_snapshot, train_run, trained_pollutants
 from airlens.sources import feed
 from airlens.sources.tables import write_table

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from airlens.config import FEATURES_ORDER, HORIZONS, TrainingParams
 from airlens.operators import forecast, model, scaling
-from airlens.plans.pipeline import FeatureSet
+from airlens.plans.stages import FeatureSet
 from airlens.session import shared_dir
 from airlens.sources.tables import write_and_reload, write_table
 
