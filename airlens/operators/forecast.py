@@ -19,6 +19,8 @@ from airlens.operators.health import classify, with_advice
 from airlens.session import broadcast_if_small
 
 SMALL_MAX_ROWS = 100_000
+# Station and city dimensions: broadcast up to this many rows, shuffle beyond.
+DIMENSION_MAX_ROWS = 500_000
 
 
 def latest_features(features: DataFrame, flags: DataFrame, trained: DataFrame) -> DataFrame:
@@ -85,11 +87,14 @@ def resolve_city(requests: DataFrame, station_map: DataFrame, known: DataFrame)
     reduced per request by (tier, tiebreak).
     """
     req = requests.where(F.col("name") != "").select("request_id", "name", "state")
-    smap = station_map.select(
+    # The map and the city list grow with stations, not requests. Broadcasting
+    # them (when their size allows) keeps the request side unshuffled, so a
+    # name asked a million times never piles into one join task.
+    smap = broadcast_if_small(station_map.select(
         F.col("station").alias("m_station"), F.col("state").alias("m_state"), F.col("city").alias("m_city"),
         F.lower("station").alias("m_lstation"), F.lower("state").alias("m_lstate"),
-    )
-    cities = known.select(F.col("city").alias("k_city")).distinct()
+    ), DIMENSION_MAX_ROWS)
+    cities = broadcast_if_small(known.select(F.col("city").alias("k_city")).distinct(), DIMENSION_MAX_ROWS)
 
     def candidates(tier: int, joined: DataFrame, city: str, tie: list) -> DataFrame:
         return joined.select(
@@ -160,6 +165,9 @@ def answer_requests(normalized: DataFrame, resolved: DataFrame, forecasts: DataF
     available = broadcast_if_small(
         forecasts.select(F.col("pollutant_id").alias("a_pollutant")).distinct(), SMALL_MAX_ROWS
     )
+    # Forecasts hold one row per (pollutant, city, horizon); broadcasting them
+    # keeps popular cities from skewing the request joins.
+    forecasts = broadcast_if_small(forecasts, DIMENSION_MAX_ROWS)
     covered = forecasts.select(F.col("pollutant_id").alias("c_pollutant"), F.col("city").alias("c_city")).distinct()
     req = (
         normalized.join(resolved, "request_id", "left")

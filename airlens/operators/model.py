@@ -17,7 +17,7 @@ changes.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -31,6 +31,8 @@ from airlens.config import HORIZONS, TrainingParams, pollutant_key
 VECTOR = "features_vec"
 HOLDOUT = "holdout"
 CHECKPOINT_EVERY = 10
+# Concurrent small writes or reads when storing or loading one model's trees.
+IO_THREADS = 8
 
 
 def assemble(rows: DataFrame, feature_list: Sequence[str]) -> DataFrame:
@@ -72,16 +74,26 @@ class BoostedTrees:
             acc = acc.withColumn(out, F.col(out) + F.lit(self.rate) * F.col(tmp)).drop(tmp)
         return acc.select(*cols, out)
 
-    def save(self, spark: SparkSession, path: str) -> None:
+    def save(self, spark: SparkSession, path: str, threads: int = IO_THREADS) -> None:
+        """Write the trees concurrently (each is a small MLlib write), then the metadata last.
+
+        The metadata names the tree count, so a reader never sees a partial model.
+        """
+        def write(k_tree):
+            k, tree = k_tree
+            tree.write().overwrite().save(f"{path}/tree_{k:04d}")
+
+        with ThreadPoolExecutor(max_workers=threads) as pool:
+            list(pool.map(write, enumerate(self.trees)))
         meta = {"init": self.init, "rate": self.rate, "n_trees": len(self.trees)}
         spark.createDataFrame([(json.dumps(meta),)], "meta string").write.mode("overwrite").text(f"{path}/meta")
-        for k, tree in enumerate(self.trees):
-            tree.write().overwrite().save(f"{path}/tree_{k:04d}")
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "BoostedTrees":
+    def load(cls, spark: SparkSession, path: str, threads: int = IO_THREADS) -> "BoostedTrees":
         meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
-        trees = [DecisionTreeRegressionModel.load(f"{path}/tree_{k:04d}") for k in range(meta["n_trees"])]
+        with ThreadPoolExecutor(max_workers=threads) as pool:
+            trees = list(pool.map(lambda k: DecisionTreeRegressionModel.load(f"{path}/tree_{k:04d}"),
+                                  range(meta["n_trees"])))
         return cls(meta["init"], meta["rate"], trees)
 
 
@@ -136,12 +148,24 @@ def fit_all(
     feature_lists: Mapping[str, Sequence[str]],
     params: TrainingParams,
     horizons: Sequence[int] = HORIZONS,
+    on_fitted: Callable[[str, int, BoostedTrees], None] | None = None,
 ) -> dict[tuple[str, int], BoostedTrees]:
-    """Fit every (pollutant, horizon) model, several at a time."""
+    """Fit every (pollutant, horizon) model, several at a time.
+
+    on_fitted (for example a save) runs in the fitting thread as soon as a
+    model is done, so it overlaps with the fits still running.
+    """
     jobs = [(p, h) for p in sorted(train_by_pollutant) for h in horizons]
+
+    def fit(ph: tuple[str, int]) -> BoostedTrees:
+        p, h = ph
+        m = fit_delta_model(train_by_pollutant[p], feature_lists[p], h, params)
+        if on_fitted is not None:
+            on_fitted(p, h, m)
+        return m
+
     with ThreadPoolExecutor(max_workers=max(1, params.parallel_fits)) as pool:
-        fitted = pool.map(lambda ph: fit_delta_model(train_by_pollutant[ph[0]], feature_lists[ph[0]], ph[1], params), jobs)
-        return dict(zip(jobs, fitted))
+        return dict(zip(jobs, pool.map(fit, jobs)))
 
 
 def model_path(run_dir: str, pollutant: str, horizon: int) -> str:
@@ -152,6 +176,13 @@ def load_model(spark: SparkSession, run_dir: str, pollutant: str, horizon: int)
     return BoostedTrees.load(spark, model_path(run_dir, pollutant, horizon))
 
 
+def load_models(spark: SparkSession, run_dir: str, keys: Sequence[tuple[str, int]],
+                threads: int = 4) -> dict[tuple[str, int], BoostedTrees]:
+    """Load several stored models at once; each also reads its trees concurrently."""
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        return dict(zip(keys, pool.map(lambda ph: load_model(spark, run_dir, *ph), keys)))
+
+
 def error_table(predictions: DataFrame) -> DataFrame:
     """Per (pollutant, horizon): test rows, model MAE and the no-change MAE."""
     return predictions.groupBy("pollutant_id", "horizon").agg(

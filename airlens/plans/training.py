@@ -9,7 +9,7 @@ A run folder holds:
   test_predictions/  test-row predictions, for error reports
   metrics/           model and no-change MAE per pollutant and horizon
   summary/           the training summary, as JSON
-  snapshot/          scaled latest features, city list and station map
+  snapshot/          scaled latest features, their predicted changes, city list and station map
 Models and the snapshot they score share the run id, so new models never
 score features scaled for old ones.
 """
@@ -62,11 +62,13 @@ def train_run(spark: SparkSession, fs: FeatureSet, run_dir: str, trained_at: dt.
         spark, scaling.apply_scaling(rows, stats, FEATURES_ORDER), f"{run_dir}/scaled_rows", ("pollutant_id",)
     ).persist()
     train_by_pollutant = {p: scaled.where((F.col("pollutant_id") == p) & (F.col("split") == "train")) for p in lists}
-    fitted = model.fit_all(train_by_pollutant, lists, params)
+    fitted = model.fit_all(
+        train_by_pollutant, lists, params,
+        on_fitted=lambda p, h, m: m.save(spark, model.model_path(run_dir, p, h)),
+    )
 
     predictions = []
     for (p, h), m in fitted.items():
-        m.save(spark, model.model_path(run_dir, p, h))
         test = scaled.where((F.col("pollutant_id") == p) & (F.col("split") == "test"))
         predictions.append(
             model.predict_delta(m, test, lists[p]).select(
@@ -122,28 +124,40 @@ def publish_snapshot(spark: SparkSession, fs: FeatureSet, run_dir: str) -> DataF
     stats = spark.read.parquet(f"{run_dir}/scaling")
     write_table(scaling.apply_scaling(latest, stats, FEATURES_ORDER), f"{run_dir}/snapshot/scaled")
     write_table(forecast.station_city_map(fs.merged), f"{run_dir}/snapshot/station_map")
+    write_table(predict_snapshot(spark, run_dir), f"{run_dir}/snapshot/predictions")
     return write_and_reload(spark, forecast.city_list(latest, fs.locations), f"{run_dir}/snapshot/cities")
 
 
-def score_snapshot(spark: SparkSession, run_dir: str, bands: DataFrame, advice: DataFrame) -> DataFrame:
-    """Forecast every snapshot city with the run's own models, one to three days ahead."""
+def predict_snapshot(spark: SparkSession, run_dir: str) -> DataFrame:
+    """Predicted changes of every snapshot city and horizon, from the run's own models.
+
+    Written once at publish time to snapshot/predictions; serving reads that
+    table instead of reloading every tree.
+    """
     lists = feature_lists(spark.read.parquet(f"{run_dir}/feature_lists"))
     scaled = spark.read.parquet(f"{run_dir}/snapshot/scaled")
-    latest = spark.read.parquet(f"{run_dir}/snapshot/latest")
+    models = model.load_models(spark, run_dir, [(p, h) for p in sorted(lists) for h in HORIZONS])
     parts = []
     for p, cols in sorted(lists.items()):
         rows = scaled.where(F.col("pollutant_id") == p)
         for h in HORIZONS:
-            m = model.load_model(spark, run_dir, p, h)
-            parts.append(model.predict_delta(m, rows, cols).select(
+            parts.append(model.predict_delta(models[(p, h)], rows, cols).select(
                 "pollutant_id", "city", F.lit(h).alias("horizon"), "prediction"))
     if not parts:
-        empty = "pollutant_id string, city string, horizon int, prediction double"
-        preds = spark.createDataFrame([], empty)
-    else:
-        preds = parts[0]
-        for p in parts[1:]:
-            preds = preds.unionByName(p)
+        return spark.createDataFrame([], "pollutant_id string, city string, horizon int, prediction double")
+    preds = parts[0]
+    for p in parts[1:]:
+        preds = preds.unionByName(p)
+    return preds
+
+
+def score_snapshot(spark: SparkSession, run_dir: str, bands: DataFrame, advice: DataFrame) -> DataFrame:
+    """Forecast every snapshot city with the run's own models, one to three days ahead."""
+    latest = spark.read.parquet(f"{run_dir}/snapshot/latest")
+    try:
+        preds = spark.read.parquet(f"{run_dir}/snapshot/predictions")
+    except AnalysisException:
+        preds = write_and_reload(spark, predict_snapshot(spark, run_dir), f"{run_dir}/snapshot/predictions")
     return forecast.forecast_rows(latest, preds, bands, advice)
 
 
@@ -185,10 +199,11 @@ def reload_check(spark: SparkSession, run_dir: str) -> DataFrame:
     cities = spark.read.parquet(f"{run_dir}/cities").groupBy("pollutant_id").agg(F.count("*").alias("n_cities"))
     scaled = spark.read.parquet(f"{run_dir}/scaled_rows")
     stored = spark.read.parquet(f"{run_dir}/test_predictions")
+    models = model.load_models(spark, run_dir, [(p, h) for p in sorted(lists) for h in HORIZONS])
     parts = []
     for p, cols in sorted(lists.items()):
         for h in HORIZONS:
-            m = model.load_model(spark, run_dir, p, h)
+            m = models[(p, h)]
             test = scaled.where((F.col("pollutant_id") == p) & (F.col("split") == "test"))
             again = model.predict_delta(m, test, cols).select(
                 "pollutant_id", F.lit(h).alias("horizon"), "city", "date", F.col("prediction").alias("again")
