@@ -25,6 +25,8 @@ def city_window():
 
 KEY = ("pollutant_id", "city", "date")
 FEATURES = tuple(feature_columns())
+# Columns of the model table, in order: key, today's target, inputs, labels.
+FEATURE_TABLE_COLUMNS = (*KEY, "target_t", *FEATURES, *LABEL_COLUMNS)
 BASE_FEATURES = tuple(f for f in FEATURES if f not in AUX_COLUMNS)
 SMALL_MAX_ROWS = 100_000
 
@@ -99,6 +101,7 @@ def build_city_features(with_aux: DataFrame, city_attrs: DataFrame) -> DataFrame
             *AUX_COLUMNS, *calendar_columns("date"), "node_id", "lat", "lon",
             *delta_columns(),
         )
+        .select(*FEATURE_TABLE_COLUMNS)
     )
 
 

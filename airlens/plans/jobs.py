@@ -17,8 +17,8 @@ from airlens.sources import weather as weather_src
 from airlens.streaming import feed as stream_feed
 from airlens.streaming import readings as stream_readings
 from airlens.plans import training
-from airlens.plans.stages import FeatureSet, build_daily_table, build_feature_set, build_merged_table
-from airlens.session import new_run_dir, use_utc
+from airlens.plans.stages import FeatureSet, build_daily_table, build_feature_set, build_merged_table, input_key
+from airlens.session import new_run_dir, shared_dir, use_utc
 from airlens.sources.tables import read_table, table_path
 
 
@@ -171,8 +171,15 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- city series and model features ------------------------------------------------
 
 def _features(spark: SparkSession, data_dir: str) -> FeatureSet:
+    """The feature stage of a data folder's merged table.
+
+    The feature table is stored once per input version and parameters under
+    the shared folder, so every query of the model family reads the same copy.
+    """
     merged = _table(spark, data_dir, "merged_days")
-    return build_feature_set(spark, merged, TrainingParams(), new_run_dir(spark, "features"))
+    params = TrainingParams()
+    key = input_key(spark, table_path(data_dir, "merged_days"), params)
+    return build_feature_set(spark, merged, params, f"{shared_dir(spark)}/airlens/features/{key}", reuse=True)
 
 
 def city_daily(spark: SparkSession, data_dir: str) -> DataFrame:

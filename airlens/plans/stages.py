@@ -7,8 +7,11 @@ written table.
 
 from __future__ import annotations
 
+import hashlib
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,8 +46,9 @@ class FeatureSet:
     planned, so each table is only planned when a caller asks for it.
     """
 
-    def __init__(self, spark: SparkSession, merged: DataFrame, params: TrainingParams, out_dir: str | None):
-        self.spark, self.merged, self.params, self.out_dir = spark, merged, params, out_dir
+    def __init__(self, spark: SparkSession, merged: DataFrame, params: TrainingParams, out_dir: str | None,
+                 reuse: bool = False):
+        self.spark, self.merged, self.params, self.out_dir, self.reuse = spark, merged, params, out_dir, reuse
 
     @cached_property
     def daily(self) -> DataFrame:
@@ -80,13 +84,19 @@ class FeatureSet:
 
     @cached_property
     def features(self) -> DataFrame:
+        path = f"{self.out_dir}/features" if self.out_dir is not None else None
+        if path is not None and self.reuse:
+            try:
+                return self.spark.read.parquet(path).select(*features.FEATURE_TABLE_COLUMNS)
+            except AnalysisException:
+                pass
         attrs = self.index.join(self.locations, ["pollutant_id", "city"], "left").select(
             "pollutant_id", "city", "node_id", "lat", "lon"
         )
         feats = features.build_city_features(self.with_aux, attrs)
-        if self.out_dir is not None:
-            feats = write_and_reload(self.spark, feats, f"{self.out_dir}/features", partition_by=("pollutant_id",))
-        return feats
+        if path is None:
+            return feats
+        return write_and_reload(self.spark, feats, path, partition_by=("pollutant_id",))
 
     @cached_property
     def flags(self) -> DataFrame:
@@ -114,14 +124,23 @@ class FeatureSet:
 
 
 def build_feature_set(
-    spark: SparkSession, merged: DataFrame, params: TrainingParams = TrainingParams(), out_dir: str | None = None
+    spark: SparkSession, merged: DataFrame, params: TrainingParams = TrainingParams(), out_dir: str | None = None,
+    reuse: bool = False,
 ) -> FeatureSet:
     """Plan the feature stage from the merged table.
 
     With out_dir, the feature table is written there partitioned by pollutant
-    and every later step reads the stored copy.
+    and every later step reads the stored copy. With reuse, a feature table
+    already stored at out_dir is read instead of rebuilt; callers then name
+    out_dir after the input version (see `input_key`).
     """
-    return FeatureSet(spark, merged, params, out_dir)
+    return FeatureSet(spark, merged, params, out_dir, reuse)
+
+
+def input_key(spark: SparkSession, path: str, params: TrainingParams) -> str:
+    """A stable id for 'these input files, these parameters'."""
+    files = sorted(spark.read.parquet(path).inputFiles())
+    return hashlib.sha1(repr((files, params)).encode()).hexdigest()[:16]
 
 
 def build_merged_table(spark: SparkSession, daily: DataFrame, kept: DataFrame, payloads: DataFrame,

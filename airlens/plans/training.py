@@ -17,7 +17,6 @@ score features scaled for old ones.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 
 from airlens.config import FEATURES_ORDER, HORIZONS, TrainingParams
 from airlens.operators import forecast, model, scaling
-from airlens.plans.stages import FeatureSet
+from airlens.plans.stages import FeatureSet, input_key
 from airlens.session import shared_dir
 from airlens.sources.tables import write_and_reload, write_table
 
@@ -163,8 +162,7 @@ def score_snapshot(spark: SparkSession, run_dir: str, bands: DataFrame, advice:
 
 def run_key(spark: SparkSession, merged_path: str, params: TrainingParams) -> str:
     """A stable id for 'these input files, these parameters'."""
-    files = sorted(spark.read.parquet(merged_path).inputFiles())
-    return hashlib.sha1(repr((files, params)).encode()).hexdigest()[:16]
+    return input_key(spark, merged_path, params)
 
 
 def is_complete(spark: SparkSession, run_dir: str) -> bool:
