@@ -87,7 +87,7 @@ class TrainingParams:
     validation_tol: float = 1e-4
     patience: int = 10
     exact_quantiles: bool = True
-    parallel_fits: int = 8
+    parallel_fits: int = 21
     pollutants: tuple[str, ...] = field(default=POLLUTANTS)
 
 

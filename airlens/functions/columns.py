@@ -42,10 +42,17 @@ def parse_timestamp(c: str | Column, formats: Sequence[str] = TIMESTAMP_FORMATS)
     return F.coalesce(*[F.try_to_timestamp(text, F.lit(f)) for f in formats])
 
 
+# NUMBER_PATTERN inside optional surrounding white space, the number captured.
+_SPACED_NUMBER = r"(?U)^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
+
+
 def coerce_number(c: str | Column) -> Column:
-    """Type reading text as a double; junk (NA, NaN, 12d, 1,024, blanks) becomes null."""
-    text = trim_space(c)
-    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+    """Type reading text as a double; junk (NA, NaN, 12d, 1,024, blanks) becomes null.
+
+    One regular-expression pass both trims and validates: text that is not a
+    plain number extracts as empty, which casts to null.
+    """
+    return F.regexp_extract(_col(c), _SPACED_NUMBER, 1).try_cast("double")
 
 
 def parse_iso_date(c: str | Column) -> Column:

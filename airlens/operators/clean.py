@@ -51,21 +51,27 @@ def dedup_first_arrival(parsed: DataFrame) -> DataFrame:
     )
 
 
-def latest_per_day(parsed: DataFrame) -> DataFrame:
-    """The latest reading of each station, pollutant and UTC day (not a daily mean).
+def reading_days(parsed: DataFrame) -> DataFrame:
+    """Per (station, pollutant, UTC day): the day's latest reading as text, and the number of readings.
 
-    Ties on time go to the earliest arrival. Values are chosen as text before
-    typing, so a late `NA` beats an earlier valid value.
+    Ties on time go to the earliest arrival. Readings whose time did not
+    parse form groups with a null date, so one pass over the history gives
+    both the kept readings and the count of rejected ones.
     """
     keep = ["ingest_seq", "reading_ts", "country", "state", "city", *NUMERIC_FIELDS]
     rank = F.struct(F.col("reading_ts"), -F.col("ingest_seq"))
-    picked = (
-        parsed.where(F.col("station").isNotNull() & F.col("pollutant_id").isNotNull())
-        .withColumn("date", F.to_date("reading_ts"))
+    return (
+        parsed.withColumn("date", F.to_date("reading_ts"))
         .groupBy("station", "pollutant_id", "date")
-        .agg(F.max_by(F.struct(*keep), rank).alias("r"))
+        .agg(F.max_by(F.struct(*keep), rank).alias("r"), F.count("*").alias("n_readings"))
     )
-    return picked.select(
+
+
+def latest_of_days(days: DataFrame) -> DataFrame:
+    """The kept reading of every day group with a station, a pollutant and a date, values typed."""
+    return days.where(
+        F.col("station").isNotNull() & F.col("pollutant_id").isNotNull() & F.col("date").isNotNull()
+    ).select(
         F.col("r.ingest_seq").alias("ingest_seq"),
         "station",
         "pollutant_id",
@@ -76,6 +82,17 @@ def latest_per_day(parsed: DataFrame) -> DataFrame:
     )
 
 
+def latest_per_day(parsed: DataFrame) -> DataFrame:
+    """The latest reading of each station, pollutant and UTC day (not a daily mean).
+
+    Ties on time go to the earliest arrival. Values are chosen as text before
+    typing, so a late `NA` beats an earlier valid value.
+    """
+    return latest_of_days(
+        reading_days(parsed.where(F.col("station").isNotNull() & F.col("pollutant_id").isNotNull()))
+    )
+
+
 def station_dim(daily_readings: DataFrame) -> DataFrame:
     """One row per station with the place and coordinates of its most recent reading.
 

@@ -31,6 +31,8 @@ from airlens.config import HORIZONS, TrainingParams, pollutant_key
 VECTOR = "features_vec"
 HOLDOUT = "holdout"
 CHECKPOINT_EVERY = 10
+# Training rows per partition of one model's persisted training set.
+ROWS_PER_PARTITION = 250_000
 # Concurrent small writes or reads when storing or loading one model's trees.
 IO_THREADS = 8
 
@@ -109,8 +111,13 @@ def fit_delta_model(train: DataFrame, feature_list: Sequence[str], horizon: int,
     base = assemble(train, feature_list).select(
         VECTOR, F.col(label).alias("label"), holdout_flag(train, params).alias(HOLDOUT)
     )
-    init = base.where(~F.col(HOLDOUT)).agg(F.avg("label")).first()[0] or 0.0
-    model = BoostedTrees(float(init), params.learning_rate)
+    init, n_rows = base.agg(F.avg(F.when(~F.col(HOLDOUT), F.col("label"))), F.count("*")).first()
+    model = BoostedTrees(float(init or 0.0), params.learning_rate)
+    # Every round runs a few Spark jobs over these rows; a small training set
+    # goes in few partitions so those jobs are not mostly empty tasks.
+    parts = max(1, -(-n_rows // ROWS_PER_PARTITION))
+    if parts < base.rdd.getNumPartitions():
+        base = base.coalesce(parts)
     data = base.withColumn("f", F.lit(model.init)).persist()
     best, stale = float("inf"), 0
     for m in range(params.max_trees):

@@ -18,13 +18,18 @@ from airlens.streaming import feed as stream_feed
 from airlens.streaming import readings as stream_readings
 from airlens.plans import training
 from airlens.plans.stages import FeatureSet, build_daily_table, build_feature_set, build_merged_table, input_key
-from airlens.session import new_run_dir, shared_dir, use_utc
+from airlens.session import new_run_dir, shared_dir, spread, use_utc
 from airlens.sources.tables import read_table, table_path
 
 
+# Fact tables whose per-row parsing and aggregation should use every core.
+SPREAD_TABLES = ("aq_readings", "merged_days", "feed_pages")
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, data_dir, name)
+    df = read_table(spark, data_dir, name)
+    return spread(df) if name in SPREAD_TABLES else df
 
 
 # ---- cleaning the raw history ------------------------------------------------

@@ -29,11 +29,14 @@ def build_daily_table(spark: SparkSession, raw: DataFrame, out_dir: str) -> Data
     """
     parsed = raw.select("ingest_seq", *clean.RECORD_FIELDS,
                         clean.parse_timestamp("last_update").alias("reading_ts"))
-    rejects = parsed.agg(F.count_if(F.col("reading_ts").isNull()).alias("n_bad_timestamps"))
-    write_table(rejects, f"{out_dir}/rejects")
-    kept = write_and_reload(
-        spark, clean.latest_per_day(parsed.where(F.col("reading_ts").isNotNull())), f"{out_dir}/latest_per_day"
+    # One pass over the history: day groups (small) are stored, and both the
+    # reject count and the kept readings come from the stored copy.
+    days = write_and_reload(spark, clean.reading_days(parsed), f"{out_dir}/reading_days")
+    rejects = days.where(F.col("date").isNull()).agg(
+        F.coalesce(F.sum("n_readings"), F.lit(0)).alias("n_bad_timestamps")
     )
+    write_table(rejects, f"{out_dir}/rejects")
+    kept = write_and_reload(spark, clean.latest_of_days(days), f"{out_dir}/latest_per_day")
     grid = clean.build_grid(kept, clean.station_dim(kept))
     daily = clean.fill_station_gaps(clean.attach_observations(grid, kept)).select(*clean.DAILY_COLUMNS)
     return write_and_reload(spark, daily, f"{out_dir}/daily", partition_by=("pollutant_id",))

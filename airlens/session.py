@@ -56,3 +56,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the session has cores.
+
+    A table stored as a few large row groups is read by as many tasks, and the
+    per-row parsing that follows would leave the other cores idle. Inputs that
+    already have at least one partition per core pass through untouched, so a
+    large scan never gets an extra shuffle from this.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
