@@ -8,7 +8,7 @@ key map-side before the shuffle, and no task ever holds a whole station.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlens.config import NUMERIC_FIELDS, RECORD_FIELDS
@@ -125,14 +125,40 @@ def build_grid(daily_readings: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def attach_observations(grid: DataFrame, daily_readings: DataFrame) -> DataFrame:
-    """Left-join the day's kept reading onto every grid cell; flag cells without an average."""
-    obs = daily_readings.select("date", "station", "pollutant_id", *VALUE_COLUMNS)
-    return (
-        grid.join(obs, ["date", "station", "pollutant_id"], "left")
+    """Put the day's kept reading on every grid cell; flag cells without an average.
+
+    This is a left join of the grid with the kept readings on (date,
+    station, pollutant), written as one exchange by series instead: grid
+    cells and readings are unioned, partitioned by (station, pollutant) and
+    ordered by date with each cell just before its reading, so each cell
+    takes the values of the row that follows it on the same date. The gap
+    filling that comes next windows over the same series, so it reuses this
+    partitioning and the grid (the largest table of the cleaning stage) is
+    shuffled once. Kept readings are unique per cell.
+    """
+    types = dict(grid.dtypes)
+    cells = grid.select(
+        "date", "station", "pollutant_id", *PLACE_COLUMNS,
+        *[F.lit(None).cast("double").alias(c) for c in VALUE_COLUMNS], F.lit(False).alias("is_reading"),
+    )
+    readings = daily_readings.select(
+        "date", "station", "pollutant_id", *[F.lit(None).cast(types[c]).alias(c) for c in PLACE_COLUMNS],
+        *VALUE_COLUMNS, F.lit(True).alias("is_reading"),
+    )
+    w = Window.partitionBy(*SERIES_KEYS).orderBy("date", "is_reading")
+    own = (F.lead("date").over(w) == F.col("date")) & F.lead("is_reading").over(w)
+    attached = (
+        cells.unionByName(readings)
+        .repartition(*SERIES_KEYS)
         .select(
-            "date", "station", "pollutant_id", *PLACE_COLUMNS, *VALUE_COLUMNS,
-            F.col("avg_value").isNull().alias("is_imputed"),
+            "date", "station", "pollutant_id", *PLACE_COLUMNS,
+            *[F.when(own, F.lead(c).over(w)).alias(c) for c in VALUE_COLUMNS], "is_reading",
         )
+        .where(~F.col("is_reading"))
+    )
+    return attached.select(
+        "date", "station", "pollutant_id", *PLACE_COLUMNS, *VALUE_COLUMNS,
+        F.col("avg_value").isNull().alias("is_imputed"),
     )
 
 
