@@ -485,6 +485,11 @@ def profile_data_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.profile_data_stages(raw, parsed, kept, grid, filled)
 
 
+def station_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and pollutant: raw readings, rejects, repeats and day coverage."""
+    return profile.station_quality(_table(spark, data_dir, "aq_readings"))
+
+
 # ---- the scheduled run ------------------------------------------------------------------
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
