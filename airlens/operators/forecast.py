@@ -89,12 +89,13 @@ def resolve_city(requests: DataFrame, station_map: DataFrame, known: DataFrame)
     req = requests.where(F.col("name") != "").select("request_id", "name", "state")
     # The map and the city list grow with stations, not requests. Broadcasting
     # them (when their size allows) keeps the request side unshuffled, so a
-    # name asked a million times never piles into one join task.
+    # name asked a million times never piles into one join task. They are
+    # persisted first, so the size check and the join compute them once.
     smap = broadcast_if_small(station_map.select(
         F.col("station").alias("m_station"), F.col("state").alias("m_state"), F.col("city").alias("m_city"),
         F.lower("station").alias("m_lstation"), F.lower("state").alias("m_lstate"),
-    ), DIMENSION_MAX_ROWS)
-    cities = broadcast_if_small(known.select(F.col("city").alias("k_city")).distinct(), DIMENSION_MAX_ROWS)
+    ).persist(), DIMENSION_MAX_ROWS)
+    cities = broadcast_if_small(known.select(F.col("city").alias("k_city")).distinct().persist(), DIMENSION_MAX_ROWS)
 
     def candidates(tier: int, joined: DataFrame, city: str, tie: list) -> DataFrame:
         return joined.select(
