@@ -199,14 +199,27 @@ def error_table(predictions: DataFrame) -> DataFrame:
     )
 
 
-def naive_baseline_mae(tagged: DataFrame, trained: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
-    """Errors of two simple forecasts on the test dates: no change, and the mean training change."""
+def _labels_long(tagged: DataFrame, trained: DataFrame, horizons: Sequence[int]) -> DataFrame:
+    """One row per complete feature row and horizon of the trained pollutants: split and label."""
     rows = tagged.join(trained.select("pollutant_id"), "pollutant_id", "left_semi")
-    long = rows.select(
+    return rows.select(
         "pollutant_id", "split",
         F.explode(F.array(*[F.struct(F.lit(h).alias("horizon"), F.col(f"target_{h}").alias("label"))
                             for h in horizons])).alias("t"),
     ).select("pollutant_id", "split", "t.horizon", "t.label")
+
+
+def mean_training_change(tagged: DataFrame, trained: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
+    """The average change over each trained pollutant's training rows, per horizon: the simplest forecaster."""
+    long = _labels_long(tagged, trained, horizons)
+    return long.where(F.col("split") == "train").groupBy("pollutant_id", "horizon").agg(
+        F.avg("label").alias("mean_delta")
+    )
+
+
+def naive_baseline_mae(tagged: DataFrame, trained: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
+    """Errors of two simple forecasts on the test dates: no change, and the mean training change."""
+    long = _labels_long(tagged, trained, horizons)
     means = long.where(F.col("split") == "train").groupBy("pollutant_id", "horizon").agg(
         F.avg("label").alias("mean_delta")
     )

@@ -341,6 +341,23 @@ def forecast_all_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return _forecasts(spark, data_dir)
 
 
+def forecast_mean_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every forecastable city forecast by its pollutant's mean training change, banded and advised.
+
+    The simplest forecaster run through the same serving path as the models
+    (snapshot, rounding, bands, advice), as a baseline beside their forecasts.
+    """
+    fs = _features(spark, data_dir)
+    latest = _latest(fs)
+    means = model.mean_training_change(fs.tagged, _trained(fs)).select(
+        "pollutant_id", F.col("horizon").cast("int").alias("horizon"), F.col("mean_delta").alias("prediction")
+    )
+    preds = latest.select("pollutant_id", "city").join(means, "pollutant_id")
+    return forecast.forecast_rows(
+        latest, preds, _table(spark, data_dir, "health_bands"), _table(spark, data_dir, "health_advice")
+    )
+
+
 def known_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.known_cities(_latest(_features(spark, data_dir)))
 
