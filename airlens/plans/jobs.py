@@ -383,6 +383,13 @@ def answer_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def answer_requests_mean_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every forecast request answered from the mean-change forecasts, or the reason it fails."""
+    return forecast.answer_requests(
+        normalize_request_keys(spark, data_dir), resolve_city(spark, data_dir), forecast_mean_delta(spark, data_dir)
+    )
+
+
 def compare_naive_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.compare_naive_baseline(answer_forecast_requests(spark, data_dir))
 

@@ -14,7 +14,7 @@ from .compare import assert_same
 SLOW = {"build_city_features", "select_features", "drop_incomplete", "time_split", "training_gates",
         "robust_scale", "naive_baseline_mae", "latest_features", "known_cities", "pollutant_coverage",
         "publish_forecast_snapshot", "list_forecast_cities", "suggest_cities", "resolve_city",
-        "forecast_mean_delta"}
+        "forecast_mean_delta", "answer_requests_mean_delta"}
 
 
 @pytest.mark.parametrize("name", [n for n in oracles.names() if n not in SLOW])
