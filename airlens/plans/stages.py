@@ -42,6 +42,9 @@ def build_daily_table(spark: SparkSession, raw: DataFrame, out_dir: str) -> Data
     return write_and_reload(spark, daily, f"{out_dir}/daily", partition_by=("pollutant_id",))
 
 
+GATE_COLUMNS = ("pollutant_id", "n_cities", "n_days", "n_train", "n_test", "skip_reason")
+
+
 class FeatureSet:
     """Every table of the feature stage, planned on first use.
 
@@ -123,6 +126,15 @@ class FeatureSet:
 
     @cached_property
     def gates(self) -> DataFrame:
+        """Gate decisions; with reuse they are stored next to the feature table and read back."""
+        if self.out_dir is not None and self.reuse:
+            path = f"{self.out_dir}/gates"
+            try:
+                return self.spark.read.parquet(path).select(*GATE_COLUMNS)
+            except AnalysisException:
+                pass
+            gates = features.training_gates(self.spark, self.eligible, self.aligned, self.tagged, self.params)
+            return write_and_reload(self.spark, gates, path)
         return features.training_gates(self.spark, self.eligible, self.aligned, self.tagged, self.params)
 
 
