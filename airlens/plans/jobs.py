@@ -19,7 +19,7 @@ from airlens.streaming import readings as stream_readings
 from airlens.plans import training
 from airlens.plans.stages import FeatureSet, build_daily_table, build_feature_set, build_merged_table, input_key
 from airlens.session import new_run_dir, shared_dir, spread, use_utc
-from airlens.sources.tables import read_table, table_path
+from airlens.sources.tables import read_table, table_path, write_and_reload
 
 
 # Fact tables whose per-row parsing and aggregation should use every core.
@@ -503,8 +503,13 @@ def reload_merged_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_data_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _table(spark, data_dir, "aq_readings")
     parsed = clean.drop_bad_timestamps(raw)
-    kept = clean.latest_per_day(parsed)
-    grid = clean.attach_observations(clean.build_grid(kept, clean.station_dim(kept)), kept)
+    # Later stages start from stored copies, so the raw history is read once
+    # per raw-level profile rather than once per downstream stage.
+    run = new_run_dir(spark, "profile")
+    kept = write_and_reload(spark, clean.latest_per_day(parsed), f"{run}/latest_per_day")
+    grid = write_and_reload(
+        spark, clean.attach_observations(clean.build_grid(kept, clean.station_dim(kept)), kept), f"{run}/grid"
+    )
     filled = clean.fill_station_gaps(grid)
     return profile.profile_data_stages(raw, parsed, kept, grid, filled)
 
