@@ -74,3 +74,37 @@ def test_reading_day_is_utc(spark):
     df = raw(spark, [(1, "S", "A", "01-04-2026 23:30:00", "PM2.5", "10")])
     out = clean.latest_per_day(clean.drop_bad_timestamps(df)).select("date").collect()
     assert out[0].date == dt.date(2026, 4, 1)
+
+
+def test_daily_table_counts_rejected_times_in_the_same_pass(spark):
+    from pyspark.sql import functions as F
+
+    from airlens.plans.stages import build_daily_table
+    from airlens.session import new_run_dir
+
+    df = raw(spark, [
+        (1, "S1", "North", "01-03-2026 10:00:00", "PM2.5", "10"),
+        (2, "S1", "North", "bad", "PM2.5", "11"),
+        (3, None, "North", "31-02-2026", "PM2.5", "12"),
+        (4, "S1", "North", None, None, "13"),
+        (5, "S1", "North", "03-03-2026", "PM2.5", "NA"),
+    ])
+    out = new_run_dir(spark, "daily-test")
+    daily = build_daily_table(spark, df, out)
+    assert spark.read.parquet(f"{out}/rejects").first()["n_bad_timestamps"] == 3
+    assert daily.count() == 3
+    got = {r["date"]: (r["avg_value"], r["is_imputed"]) for r in daily.orderBy("date").collect()}
+    assert got == {dt.date(2026, 3, 1): (10.0, False), dt.date(2026, 3, 2): (10.0, True),
+                   dt.date(2026, 3, 3): (10.0, True)}
+    kept = spark.read.parquet(f"{out}/latest_per_day")
+    assert kept.where(F.col("date").isNull()).count() == 0 and kept.count() == 2
+
+
+def test_spread_only_touches_scans_with_fewer_partitions_than_cores(spark):
+    from airlens.session import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    few = spark.range(100).coalesce(1)
+    many = spark.range(100).repartition(cores * 2)
+    assert spread(few).rdd.getNumPartitions() == cores
+    assert spread(many).rdd.getNumPartitions() == cores * 2
