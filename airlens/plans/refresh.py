@@ -44,8 +44,9 @@ def daily_refresh(spark: SparkSession, pages: DataFrame, base_history: str, payl
 
     run_dir = f"{root}/runs/{run_id}"
     fs = build_feature_set(spark, merged, params, run_dir)
-    train_run(spark, fs, run_dir, now, params)
-    publish_snapshot(spark, fs, run_dir)
+    fitted: dict = {}
+    train_run(spark, fs, run_dir, now, params, fitted)
+    publish_snapshot(spark, fs, run_dir, fitted)
     write_table(spark.createDataFrame([(run_id, run_dir, now)], "run_id string, run_dir string, published_at timestamp"),
                 f"{root}/published", mode="append")
 

@@ -42,8 +42,12 @@ def feature_lists(selected: DataFrame) -> dict[str, list[str]]:
 
 
 def train_run(spark: SparkSession, fs: FeatureSet, run_dir: str, trained_at: dt.datetime,
-              params: TrainingParams = TrainingParams()) -> DataFrame:
-    """Fit, save and evaluate every (pollutant, horizon) model of one run; returns the metrics."""
+              params: TrainingParams = TrainingParams(), fitted_out: dict | None = None) -> DataFrame:
+    """Fit, save and evaluate every (pollutant, horizon) model of one run; returns the metrics.
+
+    fitted_out, when given, receives the fitted models keyed by (pollutant, horizon), so
+    publishing right after training can score with them instead of reading them back.
+    """
     gates = write_and_reload(spark, fs.gates, f"{run_dir}/gates")
     trained = trained_pollutants(gates)
     selected = write_and_reload(
@@ -65,6 +69,8 @@ def train_run(spark: SparkSession, fs: FeatureSet, run_dir: str, trained_at: dt.
         train_by_pollutant, lists, params,
         on_fitted=lambda p, h, m: m.save(spark, model.model_path(run_dir, p, h)),
     )
+    if fitted_out is not None:
+        fitted_out.update(fitted)
 
     predictions = []
     for (p, h), m in fitted.items():
@@ -113,7 +119,7 @@ def training_summary(gates: DataFrame, selected: DataFrame, metrics: DataFrame,
     )
 
 
-def publish_snapshot(spark: SparkSession, fs: FeatureSet, run_dir: str) -> DataFrame:
+def publish_snapshot(spark: SparkSession, fs: FeatureSet, run_dir: str, fitted: dict | None = None) -> DataFrame:
     """Write what forecasting needs next to the run's models, and reload the city list."""
     gates = spark.read.parquet(f"{run_dir}/gates")
     trained = trained_pollutants(gates)
@@ -123,19 +129,21 @@ def publish_snapshot(spark: SparkSession, fs: FeatureSet, run_dir: str) -> DataF
     stats = spark.read.parquet(f"{run_dir}/scaling")
     write_table(scaling.apply_scaling(latest, stats, FEATURES_ORDER), f"{run_dir}/snapshot/scaled")
     write_table(forecast.station_city_map(fs.merged), f"{run_dir}/snapshot/station_map")
-    write_table(predict_snapshot(spark, run_dir), f"{run_dir}/snapshot/predictions")
+    write_table(predict_snapshot(spark, run_dir, fitted), f"{run_dir}/snapshot/predictions")
     return write_and_reload(spark, forecast.city_list(latest, fs.locations), f"{run_dir}/snapshot/cities")
 
 
-def predict_snapshot(spark: SparkSession, run_dir: str) -> DataFrame:
+def predict_snapshot(spark: SparkSession, run_dir: str, fitted: dict | None = None) -> DataFrame:
     """Predicted changes of every snapshot city and horizon, from the run's own models.
 
     Written once at publish time to snapshot/predictions; serving reads that
-    table instead of reloading every tree.
+    table instead of reloading every tree. fitted, the models just trained,
+    saves reading them back at publish time.
     """
     lists = feature_lists(spark.read.parquet(f"{run_dir}/feature_lists"))
     scaled = spark.read.parquet(f"{run_dir}/snapshot/scaled")
-    models = model.load_models(spark, run_dir, [(p, h) for p in sorted(lists) for h in HORIZONS])
+    keys = [(p, h) for p in sorted(lists) for h in HORIZONS]
+    models = fitted if fitted and all(k in fitted for k in keys) else model.load_models(spark, run_dir, keys)
     parts = []
     for p, cols in sorted(lists.items()):
         rows = scaled.where(F.col("pollutant_id") == p)
@@ -181,8 +189,10 @@ def current_run(spark: SparkSession, fs: FeatureSet, merged_path: str, params: T
     """
     run_dir = f"{shared_dir(spark)}/airlens/model_runs/{run_key(spark, merged_path, params)}"
     if not is_complete(spark, run_dir):
-        train_run(spark, fs, run_dir, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0), params)
-        publish_snapshot(spark, fs, run_dir)
+        fitted: dict = {}
+        train_run(spark, fs, run_dir, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0), params,
+                  fitted)
+        publish_snapshot(spark, fs, run_dir, fitted)
     return run_dir
 
 
