@@ -519,6 +519,11 @@ def station_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.station_quality(_table(spark, data_dir, "aq_readings"))
 
 
+def station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive days without a measured average, per station and pollutant of the daily table."""
+    return profile.station_outages(clean_daily_readings(spark, data_dir))
+
+
 # ---- the scheduled run ------------------------------------------------------------------
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
