@@ -166,11 +166,12 @@ def confirmed_links(docs: DataFrame, clusters: DataFrame, rules: NearDuplicateRu
     """(a, b) links that connect all sets of a cluster whose true similarity is high enough.
 
     clusters has id, cluster, n_blocks. A cluster of n blocks is compared as n (n + 1) / 2 pairs of
-    blocks, so no task holds more than two blocks and only links leave a task.
+    blocks, so no task holds more than two blocks and only links leave a task. The clusters grow with the
+    input, so they are never broadcast to the texts.
     """
     block = F.pmod(F.xxhash64("id"), F.col("n_blocks"))
     placed = clusters.select("id", "cluster", "n_blocks", block.alias("mine"))
-    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).join(placed, "id")
+    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).join(placed.hint("merge"), "id")
     dealt = texts.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1))).select(
         "id", "text", "cluster", F.least("mine", "other").alias("p"), F.greatest("mine", "other").alias("q"))
 
