@@ -148,7 +148,7 @@ class _WordScores:
             full = np.array([bool(w) for w in plain])
             scores = np.zeros((len(new), len(self.model.languages)), np.float32)
             letters = np.fromiter(map(len, plain), np.int64, len(plain))
-            if full.any():
+            if full.any() and self.model.languages:
                 gram, start, code = _grams([w for w in plain if w])
                 sums = np.add.reduceat(self.model.grams[gram], start, axis=0)
                 script = _script_numbers(code[start])

@@ -52,7 +52,8 @@ def choose_cuts(at: np.ndarray, price: np.ndarray, length: int) -> list[int]:
     for k, (end, fee) in enumerate(zip(positions, price.tolist())):
         while queue[0][1] < end - length:
             queue.popleft()
-        value, _, cut = queue[0]
+        # All starts pay the same for the last window, so the cheapest way to reach one counts alone.
+        value, _, cut = queue[0] if end < total else min(queue, key=lambda s: s[0] - s[1])
         back.append(cut)
         if end < total:
             value += length + fee  # cost + position, since the end cancels out of length - (end - start)
