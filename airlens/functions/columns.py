@@ -32,6 +32,10 @@ def trim_space(c: str | Column) -> Column:
     return F.regexp_replace(_col(c), _EDGE_SPACE, "")
 
 
+# Days, months and hours have one or two digits; the formats alone would take more.
+_DATE_SHAPE = r"^([0-9]{1,2}-[0-9]{1,2}-[0-9]{4}|[0-9]{4}-[0-9]{1,2}-[0-9]{1,2})( [0-9]{1,2}:[0-9:]+)?$"
+
+
 def parse_timestamp(c: str | Column, formats: Sequence[str] = TIMESTAMP_FORMATS) -> Column:
     """Type mixed day-first date and date-time text; anything else becomes null.
 
@@ -39,7 +43,7 @@ def parse_timestamp(c: str | Column, formats: Sequence[str] = TIMESTAMP_FORMATS)
     31-02-2026 and month-first text such as 04-13-2026 fail every format.
     """
     text = trim_space(c)
-    return F.coalesce(*[F.try_to_timestamp(text, F.lit(f)) for f in formats])
+    return F.when(text.rlike(_DATE_SHAPE), F.coalesce(*[F.try_to_timestamp(text, F.lit(f)) for f in formats]))
 
 
 # NUMBER_PATTERN inside optional surrounding white space, the number captured.

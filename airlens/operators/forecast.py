@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlens.config import AUX_COLUMNS, HORIZONS
@@ -70,10 +70,19 @@ def normalize_request_keys(requests: DataFrame) -> DataFrame:
     )
 
 
-# Tier 4 takes the text between the first usable comma and the next hyphen;
-# tier 5 splits at commas and at hyphens with white space on both sides.
-_BETWEEN_COMMA_AND_HYPHEN = r",\s*([^,-]+)\s*-"
-_NAME_PARTS = r"\s+-\s+|,\s*"
+def _after_comma_before_hyphen(name: Column) -> Column:
+    """The first text that stands between a comma and a hyphen and holds neither.
+
+    Every stretch that a hyphen ends is looked at: what follows its last comma qualifies.
+    """
+    ended = F.slice(F.split(name, "-"), 1, F.greatest(F.size(F.split(name, "-")) - 1, F.lit(0)))
+    runs = F.transform(F.filter(ended, lambda p: F.contains(p, F.lit(","))), lambda p: F.substring_index(p, ",", -1))
+    return F.get(F.filter(runs, lambda r: r != ""), F.lit(0))
+
+
+def _name_pieces(name: Column) -> Column:
+    """The name cut at commas, and then at hyphens that stand alone between white space."""
+    return F.flatten(F.transform(F.split(name, ","), lambda p: F.split(p, r"\s-\s")))
 
 
 def resolve_city(requests: DataFrame, station_map: DataFrame, known: DataFrame) -> DataFrame:
@@ -112,9 +121,9 @@ def resolve_city(requests: DataFrame, station_map: DataFrame, known: DataFrame)
                     "m_city", by_map)
     t2 = candidates(2, req.join(smap, (lname == F.col("m_lstation")) & (lstate == F.col("m_lstate"))), "m_city", by_map)
     t3 = candidates(3, req.join(smap, lname == F.col("m_lstation")), "m_city", by_map)
-    between = req.withColumn("piece", trim_space(F.regexp_extract("name", _BETWEEN_COMMA_AND_HYPHEN, 1)))
+    between = req.withColumn("piece", trim_space(_after_comma_before_hyphen(F.col("name"))))
     t4 = candidates(4, between.join(cities, F.col("piece") == F.col("k_city")), "k_city", no_tie)
-    parts = req.select("request_id", F.posexplode(F.split("name", _NAME_PARTS)).alias("pos", "piece"))
+    parts = req.select("request_id", F.posexplode(_name_pieces(F.col("name"))).alias("pos", "piece"))
     parts = parts.withColumn("piece", trim_space("piece"))
     t5 = candidates(5, parts.join(cities, F.col("piece") == F.col("k_city")), "k_city",
                     [F.col("pos"), F.lit(""), F.lit("")])

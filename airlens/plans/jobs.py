@@ -19,7 +19,7 @@ from airlens.streaming import readings as stream_readings
 from airlens.plans import training
 from airlens.plans.stages import FeatureSet, build_daily_table, build_feature_set, build_merged_table, input_key
 from airlens.session import new_run_dir, shared_dir, spread, use_utc
-from airlens.sources.tables import read_table, table_path, write_and_reload
+from airlens.sources.tables import read_table, stream_source, table_path, write_and_reload
 
 
 # Fact tables whose per-row parsing and aggregation should use every core.
@@ -442,16 +442,16 @@ def ingest_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     run = new_run_dir(spark, "stream_ingest")
-    stream_feed.stream_ingest(spark, data_dir, f"{run}/history", f"{run}/checkpoint", pattern="feed_pages.parquet")
+    landing, pattern = stream_source(spark, data_dir, "feed_pages")
+    stream_feed.stream_ingest(spark, landing, f"{run}/history", f"{run}/checkpoint", files_per_batch=100, pattern=pattern)
     return stream_feed.read_ingested(spark, f"{run}/history")
 
 
 def stream_latest_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     run = new_run_dir(spark, "stream_latest")
-    stream_readings.stream_latest_per_day(
-        spark, data_dir, f"{run}/days", f"{run}/checkpoint", pattern="aq_readings.parquet"
-    )
+    source, pattern = stream_source(spark, data_dir, "aq_readings")
+    stream_readings.stream_latest_per_day(spark, source, f"{run}/days", f"{run}/checkpoint", pattern=pattern)
     return stream_readings.read_closed_days(spark, f"{run}/days")
 
 

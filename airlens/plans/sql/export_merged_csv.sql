@@ -1,6 +1,6 @@
 -- The merged table as its CSV export reads back with the export schema; DuckDB form.
-SELECT strftime(date, '%d-%m-%Y') AS last_update, nullif(station, '') AS station, nullif(city, '') AS city,
-    nullif(state, '') AS state, nullif(country, '') AS country, latitude, longitude,
-    nullif(pollutant_id, '') AS pollutant_id, min_value, max_value, avg_value,
+SELECT strftime(date, '%d-%m-%Y') AS last_update, station, city,
+    state, country, latitude, longitude,
+    pollutant_id, min_value, max_value, avg_value,
     temperature, humidity, wind_speed, wind_direction
 FROM merged_days

@@ -13,11 +13,12 @@ cand AS (
     SELECT r.request_id, m.city, 3, 0, m.station, m.state FROM live r JOIN m ON lower(r.name) = lower(m.station)
     UNION ALL
     SELECT r.request_id, k.city, 4, 0, '', '' FROM live r
-    JOIN k ON regexp_replace(regexp_extract(r.name, ',\s*([^,-]+)\s*-', 1), '^\s+|\s+$', '', 'g') = k.city
+    JOIN k ON regexp_replace(list_filter(list_transform(list_filter(string_split(r.name, '-')[:-2], lambda p: contains(p, ',')),
+        lambda p: string_split(p, ',')[-1]), lambda t: t <> '')[1], '^\s+|\s+$', '', 'g') = k.city
     UNION ALL
     SELECT p.request_id, k.city, 5, p.pos, '', '' FROM (
         SELECT request_id, unnest(range(len(parts))) AS pos, regexp_replace(unnest(parts), '^\s+|\s+$', '', 'g') AS piece
-        FROM (SELECT request_id, string_split_regex(name, '\s+-\s+|,\s*') AS parts FROM live)) p
+        FROM (SELECT request_id, flatten(list_transform(string_split(name, ','), lambda p: string_split_regex(p, '\s-\s'))) AS parts FROM live)) p
     JOIN k ON p.piece = k.city
     UNION ALL
     SELECT r.request_id, k.city, 6, 0, '', '' FROM live r JOIN k ON r.name = k.city

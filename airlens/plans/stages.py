@@ -10,15 +10,13 @@ from __future__ import annotations
 import hashlib
 from functools import cached_property
 
-from pyspark.errors import AnalysisException
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlens.config import TrainingParams
 from airlens.operators import city, clean, features, weather
 from airlens.sources.weather import load_weather_payloads
-from airlens.sources.tables import write_and_reload, write_table
+from airlens.sources.tables import files_of, read_marked, write_and_reload, write_marked, write_table
 
 
 def build_daily_table(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
@@ -42,6 +40,8 @@ def build_daily_table(spark: SparkSession, raw: DataFrame, out_dir: str) -> Data
     return write_and_reload(spark, daily, f"{out_dir}/daily", partition_by=("pollutant_id",))
 
 
+# Raise this when the feature or model code changes what it returns, so that stored results are made anew.
+FEATURE_VERSION = 2
 GATE_COLUMNS = ("pollutant_id", "n_cities", "n_days", "n_train", "n_test", "skip_reason")
 
 
@@ -92,17 +92,16 @@ class FeatureSet:
     def features(self) -> DataFrame:
         path = f"{self.out_dir}/features" if self.out_dir is not None else None
         if path is not None and self.reuse:
-            try:
-                return self.spark.read.parquet(path).select(*features.FEATURE_TABLE_COLUMNS)
-            except AnalysisException:
-                pass
+            stored = read_marked(self.spark, path, features.FEATURE_TABLE_COLUMNS)
+            if stored is not None:
+                return stored
         attrs = self.index.join(self.locations, ["pollutant_id", "city"], "left").select(
             "pollutant_id", "city", "node_id", "lat", "lon"
         )
         feats = features.build_city_features(self.with_aux, attrs)
         if path is None:
             return feats
-        return write_and_reload(self.spark, feats, path, partition_by=("pollutant_id",))
+        return write_marked(self.spark, feats, path, partition_by=("pollutant_id",))
 
     @cached_property
     def flags(self) -> DataFrame:
@@ -129,12 +128,11 @@ class FeatureSet:
         """Gate decisions; with reuse they are stored next to the feature table and read back."""
         if self.out_dir is not None and self.reuse:
             path = f"{self.out_dir}/gates"
-            try:
-                return self.spark.read.parquet(path).select(*GATE_COLUMNS)
-            except AnalysisException:
-                pass
+            stored = read_marked(self.spark, path, GATE_COLUMNS)
+            if stored is not None:
+                return stored
             gates = features.training_gates(self.spark, self.eligible, self.aligned, self.tagged, self.params)
-            return write_and_reload(self.spark, gates, path)
+            return write_marked(self.spark, gates, path)
         return features.training_gates(self.spark, self.eligible, self.aligned, self.tagged, self.params)
 
 
@@ -153,9 +151,14 @@ def build_feature_set(
 
 
 def input_key(spark: SparkSession, path: str, params: TrainingParams) -> str:
-    """A stable id for 'these input files, these parameters'."""
-    files = sorted(spark.read.parquet(path).inputFiles())
-    return hashlib.sha1(repr((files, params)).encode()).hexdigest()[:16]
+    """An id for 'these input files as they are now, these parameters, this code'.
+
+    A file that is replaced under its old name has another length or time, so
+    nothing stored for the old table is taken for the new one.
+    """
+    file = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    state = files_of(spark, path).agg(F.count("*"), F.sum(file)).first()
+    return hashlib.sha1(repr((tuple(state), params, FEATURE_VERSION)).encode()).hexdigest()[:16]
 
 
 def build_merged_table(spark: SparkSession, daily: DataFrame, kept: DataFrame, payloads: DataFrame,

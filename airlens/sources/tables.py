@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
@@ -26,6 +27,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def files_of(spark: SparkSession, path: str) -> DataFrame:
+    """(path, length, modificationTime) of a table's files; their content is not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return files.select("path", "length", "modificationTime")
+
+
+def stream_source(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
+    """The folder and the file name pattern by which a stream reads a stored table.
+
+    A table is one file in the data folder, or a folder of part files.
+    """
+    file = files_of(spark, table_path(root, name)).first()
+    single = file is not None and file["path"].rstrip("/").endswith(f"/{name}.parquet")
+    return (root, f"{name}.parquet") if single else (table_path(root, name), "*.parquet")
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
     """Write a table as Parquet, optionally partitioned so readers can prune by key."""
     writer = df.write.mode(mode)
@@ -43,3 +60,19 @@ def write_and_reload(spark: SparkSession, df: DataFrame, path: str, partition_by
     """
     write_table(df, path, partition_by)
     return spark.read.parquet(path).select(*df.columns)
+
+
+def write_marked(spark: SparkSession, df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """write_and_reload, and then mark the table as complete for read_marked."""
+    stored = write_and_reload(spark, df, path, partition_by)
+    write_table(spark.range(1), f"{path}_complete")
+    return stored
+
+
+def read_marked(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame | None:
+    """A table stored by write_marked, or None if it is missing or its write did not end."""
+    try:
+        spark.read.parquet(f"{path}_complete")
+        return spark.read.parquet(path).select(*columns)
+    except AnalysisException:
+        return None
