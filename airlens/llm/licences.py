@@ -7,6 +7,9 @@ and notices. The whole text is looked up, and each of its lines, since notices s
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,9 +71,11 @@ def canonical_lines(text: Column) -> Column:
     form = F.lower(F.coalesce(text, F.lit("")))
     form = F.regexp_replace(form, r"(?m)^[^\p{L}\p{N}\n]*(copyright|\(c\)|©)[^\n]*$", "")
     form = F.regexp_replace(form, r"[^\p{L}\p{N}\n]+", " ")
+    # A search for plain text costs far less than the patterns, which few texts need.
+    respelled = form
     for spelling, same in EQUIVALENT.items():
-        form = F.regexp_replace(form, rf"\b{spelling.replace(' ', '[ ]')}(?=s?\b)", same)
-    return form
+        respelled = F.regexp_replace(respelled, rf"\b{spelling.replace(' ', '[ ]')}(?=s?\b)", same)
+    return F.when(reduce(or_, (form.contains(spelling) for spelling in EQUIVALENT)), respelled).otherwise(form)
 
 
 def canonical(text: Column) -> Column:
