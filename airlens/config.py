@@ -85,7 +85,6 @@ class TrainingParams:
     holdout_fraction: float = 0.10
     holdout: str = "latest_dates"
     validation_tol: float = 1e-4
-    patience: int = 10
     exact_quantiles: bool = True
     parallel_fits: int = 21
     pollutants: tuple[str, ...] = field(default=POLLUTANTS)

@@ -1,28 +1,20 @@
 """Delta models: one boosted-tree regressor per (pollutant, horizon), pooled over cities.
 
 Each model predicts how much a city's level changes h days ahead from its
-scaled features. Boosting starts from the training mean and adds MLlib
-regression trees, each fitted to the current residuals on a row subsample and
-shrunk by the learning rate; it stops once the latest tenth of the training
-dates, held out, has not improved for `patience` rounds. Every tree is an MLlib
-fit over the partitioned training rows; the driver only loops over rounds and
-over (pollutant, horizon) models, which a small thread pool submits
-concurrently so their Spark jobs share the cluster.
-
-MLlib's own GBTRegressor is not used: it gives its first tree full weight and
-stops at the first round without improvement, which over-fits noisy daily
-changes.
+scaled features. MLlib's GBTRegressor does the boosting: it bins the features
+once, fits every tree to a subsample, and stops when the latest tenth of the
+training dates, held out, no longer improves. The driver only loops over the
+(pollutant, horizon) models, which a small thread pool submits concurrently so
+their Spark jobs share the cluster.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,10 +23,6 @@ from airlens.config import HORIZONS, TrainingParams, pollutant_key
 VECTOR = "features_vec"
 HOLDOUT = "holdout"
 CHECKPOINT_EVERY = 10
-# Training rows per partition of one model's persisted training set.
-ROWS_PER_PARTITION = 250_000
-# Concurrent small writes or reads when storing or loading one model's trees.
-IO_THREADS = 8
 
 
 def assemble(rows: DataFrame, feature_list: Sequence[str]) -> DataFrame:
@@ -58,96 +46,22 @@ def holdout_flag(train: DataFrame, params: TrainingParams) -> Column:
     return day > cut
 
 
-@dataclass
-class BoostedTrees:
-    """init + rate * (sum of tree predictions)."""
-
-    init: float
-    rate: float
-    trees: list = field(default_factory=list)
-
-    def predict(self, assembled: DataFrame, out: str = "prediction") -> DataFrame:
-        """Add the ensemble's prediction for rows that already carry the feature vector."""
-        cols = assembled.columns
-        acc = assembled.withColumn(out, F.lit(self.init))
-        for k, tree in enumerate(self.trees):
-            tmp = f"__t{k}"
-            acc = tree.setPredictionCol(tmp).transform(acc)
-            acc = acc.withColumn(out, F.col(out) + F.lit(self.rate) * F.col(tmp)).drop(tmp)
-        return acc.select(*cols, out)
-
-    def save(self, spark: SparkSession, path: str, threads: int = IO_THREADS) -> None:
-        """Write the trees concurrently (each is a small MLlib write), then the metadata last.
-
-        The metadata names the tree count, so a reader never sees a partial model.
-        """
-        def write(k_tree):
-            k, tree = k_tree
-            tree.write().overwrite().save(f"{path}/tree_{k:04d}")
-
-        with ThreadPoolExecutor(max_workers=threads) as pool:
-            list(pool.map(write, enumerate(self.trees)))
-        meta = {"init": self.init, "rate": self.rate, "n_trees": len(self.trees)}
-        spark.createDataFrame([(json.dumps(meta),)], "meta string").write.mode("overwrite").text(f"{path}/meta")
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str, threads: int = IO_THREADS) -> "BoostedTrees":
-        meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
-        with ThreadPoolExecutor(max_workers=threads) as pool:
-            trees = list(pool.map(lambda k: DecisionTreeRegressionModel.load(f"{path}/tree_{k:04d}"),
-                                  range(meta["n_trees"])))
-        return cls(meta["init"], meta["rate"], trees)
-
-
-def fit_delta_model(train: DataFrame, feature_list: Sequence[str], horizon: int, params: TrainingParams) -> BoostedTrees:
-    """Boost shrunk MLlib regression trees on target_<horizon>, with early stopping.
-
-    Rounds fit a depth-limited tree to the residuals of a `subsample` share
-    of the fitting rows; the current prediction of every row is kept in a
-    persisted column and checkpointed every few rounds so lineage stays short.
-    """
-    label = f"target_{horizon}"
-    seed = params.seed + horizon
-    base = assemble(train, feature_list).select(
-        VECTOR, F.col(label).alias("label"), holdout_flag(train, params).alias(HOLDOUT)
+def fit_delta_model(train: DataFrame, feature_list: Sequence[str], horizon: int, params: TrainingParams) -> GBTRegressionModel:
+    """Fit boosted trees to target_<horizon>, keeping the trees up to the best round on the held-out dates."""
+    rows = assemble(train, feature_list).select(
+        VECTOR, F.col(f"target_{horizon}").alias("label"), holdout_flag(train, params).alias(HOLDOUT)
     )
-    init, n_rows = base.agg(F.avg(F.when(~F.col(HOLDOUT), F.col("label"))), F.count("*")).first()
-    model = BoostedTrees(float(init or 0.0), params.learning_rate)
-    # Every round runs a few Spark jobs over these rows; a small training set
-    # goes in few partitions so those jobs are not mostly empty tasks.
-    parts = max(1, -(-n_rows // ROWS_PER_PARTITION))
-    if parts < base.rdd.getNumPartitions():
-        base = base.coalesce(parts)
-    data = base.withColumn("f", F.lit(model.init)).persist()
-    best, stale = float("inf"), 0
-    for m in range(params.max_trees):
-        fitting = data.where(~F.col(HOLDOUT)).sample(fraction=params.subsample, seed=seed * 1000 + m)
-        tree = DecisionTreeRegressor(
-            featuresCol=VECTOR, labelCol="residual", maxDepth=params.max_depth, maxBins=params.max_bins,
-            seed=seed * 1000 + m,
-        ).fit(fitting.withColumn("residual", F.col("label") - F.col("f")))
-        model.trees.append(tree)
-        step = tree.setPredictionCol("__step").transform(data)
-        nxt = step.select(VECTOR, "label", HOLDOUT, (F.col("f") + F.lit(model.rate) * F.col("__step")).alias("f"))
-        nxt = nxt.checkpoint() if (m + 1) % CHECKPOINT_EVERY == 0 else nxt.persist()
-        loss = nxt.where(F.col(HOLDOUT)).agg(F.avg((F.col("label") - F.col("f")) ** 2)).first()[0]
-        data.unpersist()
-        data = nxt
-        if loss is None:
-            continue
-        if loss < best - params.validation_tol:
-            best, stale = loss, 0
-        else:
-            stale += 1
-            if stale >= params.patience:
-                break
-    data.unpersist()
-    return model
-
-
-def predict_delta(model: BoostedTrees, rows: DataFrame, feature_list: Sequence[str]) -> DataFrame:
+    return GBTRegressor(
+        featuresCol=VECTOR, labelCol="label", validationIndicatorCol=HOLDOUT, maxIter=params.max_trees,
+        stepSize=params.learning_rate, subsamplingRate=params.subsample, maxDepth=params.max_depth,
+        maxBins=params.max_bins, validationTol=params.validation_tol, checkpointInterval=CHECKPOINT_EVERY,
+        seed=params.seed + horizon,
+    ).fit(rows)
+
+
+def predict_delta(model: GBTRegressionModel, rows: DataFrame, feature_list: Sequence[str]) -> DataFrame:
     """Rows with the model's predicted change in a `prediction` column."""
-    return model.predict(assemble(rows, feature_list)).drop(VECTOR)
+    return model.setPredictionCol("prediction").transform(assemble(rows, feature_list)).drop(VECTOR)
 
 
 def fit_all(
@@ -155,8 +69,8 @@ def fit_all(
     feature_lists: Mapping[str, Sequence[str]],
     params: TrainingParams,
     horizons: Sequence[int] = HORIZONS,
-    on_fitted: Callable[[str, int, BoostedTrees], None] | None = None,
-) -> dict[tuple[str, int], BoostedTrees]:
+    on_fitted: Callable[[str, int, GBTRegressionModel], None] | None = None,
+) -> dict[tuple[str, int], GBTRegressionModel]:
     """Fit every (pollutant, horizon) model, several at a time.
 
     on_fitted (for example a save) runs in the fitting thread as soon as a
@@ -164,7 +78,7 @@ def fit_all(
     """
     jobs = [(p, h) for p in sorted(train_by_pollutant) for h in horizons]
 
-    def fit(ph: tuple[str, int]) -> BoostedTrees:
+    def fit(ph: tuple[str, int]) -> GBTRegressionModel:
         p, h = ph
         m = fit_delta_model(train_by_pollutant[p], feature_lists[p], h, params)
         if on_fitted is not None:
@@ -179,13 +93,13 @@ def model_path(run_dir: str, pollutant: str, horizon: int) -> str:
     return f"{run_dir}/models/{pollutant_key(pollutant)}/h{horizon}"
 
 
-def load_model(spark: SparkSession, run_dir: str, pollutant: str, horizon: int) -> BoostedTrees:
-    return BoostedTrees.load(spark, model_path(run_dir, pollutant, horizon))
+def load_model(spark: SparkSession, run_dir: str, pollutant: str, horizon: int) -> GBTRegressionModel:
+    return GBTRegressionModel.load(model_path(run_dir, pollutant, horizon))
 
 
 def load_models(spark: SparkSession, run_dir: str, keys: Sequence[tuple[str, int]],
-                threads: int = 4) -> dict[tuple[str, int], BoostedTrees]:
-    """Load several stored models at once; each also reads its trees concurrently."""
+                threads: int = 4) -> dict[tuple[str, int], GBTRegressionModel]:
+    """Load several stored models at once."""
     with ThreadPoolExecutor(max_workers=threads) as pool:
         return dict(zip(keys, pool.map(lambda ph: load_model(spark, run_dir, *ph), keys)))
 

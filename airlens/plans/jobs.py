@@ -19,7 +19,7 @@ from airlens.streaming import readings as stream_readings
 from airlens.plans import training
 from airlens.plans.stages import FeatureSet, build_daily_table, build_feature_set, build_merged_table, input_key
 from airlens.session import new_run_dir, shared_dir, spread, use_utc
-from airlens.sources.tables import read_table, stream_source, table_path, write_and_reload
+from airlens.sources.tables import read_marked, read_table, stream_source, table_path, write_and_reload
 
 
 # Fact tables whose per-row parsing and aggregation should use every core.
@@ -58,13 +58,18 @@ def station_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.station_dim(latest_per_day(spark, data_dir))
 
 
+def _kept_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest reading of each day, stored, so that steps which use it several times read the raw history once."""
+    return write_and_reload(spark, latest_per_day(spark, data_dir), new_run_dir(spark, "latest_per_day"))
+
+
 def build_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    daily = latest_per_day(spark, data_dir)
+    daily = _kept_readings(spark, data_dir)
     return clean.build_grid(daily, clean.station_dim(daily))
 
 
 def attach_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    daily = latest_per_day(spark, data_dir)
+    daily = _kept_readings(spark, data_dir)
     return clean.attach_observations(clean.build_grid(daily, clean.station_dim(daily)), daily)
 
 
@@ -88,10 +93,21 @@ def clean_daily_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_daily_table(spark, raw, new_run_dir(spark, "daily"))
 
 
+def _stored_daily(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The daily table and the kept readings it was made from, built once per state of the raw history's files."""
+    use_utc(spark)
+    key = input_key(spark, table_path(data_dir, "aq_readings"), TrainingParams())
+    path = f"{shared_dir(spark)}/airlens/daily/{key}"
+    daily = read_marked(spark, f"{path}/daily", clean.DAILY_COLUMNS)
+    if daily is None:
+        daily = build_daily_table(spark, _table(spark, data_dir, "aq_readings"), path)
+    return daily, spark.read.parquet(f"{path}/latest_per_day")
+
+
 # ---- health ------------------------------------------------------------------
 
 def latest_city_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    daily = clean_daily_readings(spark, data_dir)
+    daily, _ = _stored_daily(spark, data_dir)
     return health.latest_city_health(daily, _table(spark, data_dir, "health_bands"))
 
 
@@ -462,19 +478,17 @@ def load_weather_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return weather.weather_requests(clean_daily_readings(spark, data_dir))
+    return weather.weather_requests(_stored_daily(spark, data_dir)[0])
 
 
 def fill_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    kept = latest_per_day(spark, data_dir)
+    kept = _kept_readings(spark, data_dir)
     return weather.fill_weather(clean.station_dim(kept).select("station"), kept, load_weather_payloads(spark, data_dir))
 
 
 def merge_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "merged")
-    daily = build_daily_table(spark, _table(spark, data_dir, "aq_readings"), run)
-    kept = spark.read.parquet(f"{run}/latest_per_day")
-    return build_merged_table(spark, daily, kept, _table(spark, data_dir, "weather_payloads"), run)
+    daily, kept = _stored_daily(spark, data_dir)
+    return build_merged_table(spark, daily, kept, _table(spark, data_dir, "weather_payloads"), new_run_dir(spark, "merged"))
 
 
 def interpolate_linear(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -521,7 +535,7 @@ def station_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of consecutive days without a measured average, per station and pollutant of the daily table."""
-    return profile.station_outages(clean_daily_readings(spark, data_dir))
+    return profile.station_outages(_stored_daily(spark, data_dir)[0])
 
 
 # ---- the scheduled run ------------------------------------------------------------------

@@ -37,11 +37,11 @@ def build_daily_table(spark: SparkSession, raw: DataFrame, out_dir: str) -> Data
     kept = write_and_reload(spark, clean.latest_of_days(days), f"{out_dir}/latest_per_day")
     grid = clean.build_grid(kept, clean.station_dim(kept))
     daily = clean.fill_station_gaps(clean.attach_observations(grid, kept)).select(*clean.DAILY_COLUMNS)
-    return write_and_reload(spark, daily, f"{out_dir}/daily", partition_by=("pollutant_id",))
+    return write_marked(spark, daily, f"{out_dir}/daily", partition_by=("pollutant_id",))
 
 
-# Raise this when the feature or model code changes what it returns, so that stored results are made anew.
-FEATURE_VERSION = 2
+# Raise this when the cleaning, feature or model code changes what it returns, so that stored results are made anew.
+FEATURE_VERSION = 3
 GATE_COLUMNS = ("pollutant_id", "n_cities", "n_days", "n_train", "n_test", "skip_reason")
 
 

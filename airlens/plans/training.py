@@ -67,7 +67,7 @@ def train_run(spark: SparkSession, fs: FeatureSet, run_dir: str, trained_at: dt.
     train_by_pollutant = {p: scaled.where((F.col("pollutant_id") == p) & (F.col("split") == "train")) for p in lists}
     fitted = model.fit_all(
         train_by_pollutant, lists, params,
-        on_fitted=lambda p, h, m: m.save(spark, model.model_path(run_dir, p, h)),
+        on_fitted=lambda p, h, m: m.write().overwrite().save(model.model_path(run_dir, p, h)),
     )
     if fitted_out is not None:
         fitted_out.update(fitted)
@@ -137,7 +137,7 @@ def predict_snapshot(spark: SparkSession, run_dir: str, fitted: dict | None = No
     """Predicted changes of every snapshot city and horizon, from the run's own models.
 
     Written once at publish time to snapshot/predictions; serving reads that
-    table instead of reloading every tree. fitted, the models just trained,
+    table instead of reloading every model. fitted, the models just trained,
     saves reading them back at publish time.
     """
     lists = feature_lists(spark.read.parquet(f"{run_dir}/feature_lists"))
@@ -216,7 +216,7 @@ def reload_check(spark: SparkSession, run_dir: str) -> DataFrame:
             again = model.predict_delta(m, test, cols).select(
                 "pollutant_id", F.lit(h).alias("horizon"), "city", "date", F.col("prediction").alias("again")
             )
-            parts.append(again.withColumns({"n_trees": F.lit(len(m.trees)), "n_features": F.lit(len(cols))}))
+            parts.append(again.withColumns({"n_trees": F.lit(m.getNumTrees), "n_features": F.lit(len(cols))}))
     if not parts:
         return spark.createDataFrame([], "pollutant_id string, horizon int, n_trees int, n_features int, "
                                          "n_cities bigint, max_abs_diff double")

@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import functions as F
 
 from airlens.config import TrainingParams
@@ -20,7 +21,7 @@ def _rows(spark, n=600, seed=7):
     return spark.createDataFrame(rows, "city string, date date, x1 double, x2 double, target_1 double")
 
 
-PARAMS = TrainingParams(max_trees=40, learning_rate=0.2, max_bins=32, patience=5)
+PARAMS = TrainingParams(max_trees=40, learning_rate=0.2, max_bins=32)
 
 
 def test_model_beats_no_change_on_a_planted_signal(spark):
@@ -32,17 +33,17 @@ def test_model_beats_no_change_on_a_planted_signal(spark):
     mae, naive = scored.agg(
         F.avg(F.abs(F.col("prediction") - F.col("target_1"))), F.avg(F.abs("target_1"))
     ).first()
-    assert 1 <= len(m.trees) <= PARAMS.max_trees
+    assert 1 <= m.getNumTrees <= PARAMS.max_trees
     assert mae < 0.5 * naive
 
 
 def test_a_stored_model_predicts_the_same(spark):
     rows = _rows(spark, n=240, seed=3)
-    m = model.fit_delta_model(rows, ["x1", "x2"], 1, TrainingParams(max_trees=8, patience=3, max_bins=16))
+    m = model.fit_delta_model(rows, ["x1", "x2"], 1, TrainingParams(max_trees=8, max_bins=16))
     path = f"{spark.conf.get('spark.checkpoint.dir')}/model-roundtrip-{random.getrandbits(40):x}"
-    m.save(spark, path)
-    again = model.BoostedTrees.load(spark, path)
-    assert (again.init, again.rate, len(again.trees)) == (m.init, m.rate, len(m.trees))
+    m.save(path)
+    again = GBTRegressionModel.load(path)
+    assert (again.getNumTrees, again.treeWeights) == (m.getNumTrees, m.treeWeights)
     before = model.predict_delta(m, rows, ["x1", "x2"]).select("city", "date", F.col("prediction").alias("a"))
     after = model.predict_delta(again, rows, ["x1", "x2"]).select("city", "date", F.col("prediction").alias("b"))
     worst = before.join(after, ["city", "date"]).agg(F.max(F.abs(F.col("a") - F.col("b")))).first()[0]
