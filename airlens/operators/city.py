@@ -13,15 +13,11 @@ from pyspark.sql import functions as F
 from airlens.config import AUX_COLUMNS, POLLUTANTS, WEATHER_VARS, pollutant_key
 from airlens.functions.columns import pollutant_key_col
 from airlens.operators.series import interpolate_linear
-from airlens.session import broadcast_if_small
 
 CITY_MEASURES = ("avg_value", "min_value", "max_value", "latitude", "longitude", *WEATHER_VARS)
 PANEL_VALUES = ("target_t", *WEATHER_VARS)
 CITY_KEYS = ("pollutant_id", "city")
 
-# Axis tables hold one row per pollutant; anything larger is not an axis.
-AXIS_MAX_ROWS = 10_000
-
 
 def city_daily(merged: DataFrame) -> DataFrame:
     """Plain, null-skipping means per (pollutant, city, state, date); min and max are averaged too."""
@@ -58,8 +54,7 @@ def city_panel(kept: DataFrame) -> DataFrame:
 
 def pollutant_axes(panel: DataFrame) -> DataFrame:
     """Each pollutant's date axis: the sorted dates on which any of its cities has a row."""
-    axes = panel.groupBy("pollutant_id").agg(F.array_sort(F.collect_set("date")).alias("axis"))
-    return broadcast_if_small(axes.persist(), AXIS_MAX_ROWS)
+    return panel.groupBy("pollutant_id").agg(F.array_sort(F.collect_set("date")).alias("axis"))
 
 
 def align_panel(panel: DataFrame, cities: DataFrame | None = None) -> DataFrame:
@@ -71,7 +66,7 @@ def align_panel(panel: DataFrame, cities: DataFrame | None = None) -> DataFrame:
     """
     if cities is None:
         cities = panel.select(*CITY_KEYS).distinct()
-    frame = cities.join(pollutant_axes(panel), "pollutant_id").select(
+    frame = cities.join(F.broadcast(pollutant_axes(panel)), "pollutant_id").select(
         *cities.columns, F.explode("axis").alias("date")
     )
     placed = frame.join(panel, ["pollutant_id", "city", "date"], "left")
@@ -83,13 +78,14 @@ def _aux_key(c) -> F.Column:
     return F.concat(F.lit("aux_"), pollutant_key_col(c))
 
 
-def attach_aux(aligned: DataFrame, merged: DataFrame) -> DataFrame:
+def attach_aux(aligned: DataFrame, merged: DataFrame, cities: DataFrame | None = None) -> DataFrame:
     """Add each other pollutant's same-day city level as aux_<key> columns.
 
     The level is the mean over station rows of that city name and date (not a
     mean of state means), placed on the row pollutant's axis, interpolated per
     city and then 0 where still missing. A row's own pollutant column is null,
     and so is a pollutant's column when none of its cities ever measured it.
+    cities, the panel's (pollutant, city) pairs, saves finding them in the panel.
     """
     measured = merged.where(
         F.col("avg_value").isNotNull() & F.col("city").isNotNull()
@@ -97,16 +93,15 @@ def attach_aux(aligned: DataFrame, merged: DataFrame) -> DataFrame:
     ).withColumn("aux", _aux_key("pollutant_id"))
     levels = measured.groupBy("city", "date").pivot("aux", list(AUX_COLUMNS)).agg(F.avg("avg_value"))
 
-    city_list = aligned.select(*CITY_KEYS).distinct()
+    city_list = aligned.select(*CITY_KEYS).distinct() if cities is None else cities.select(*CITY_KEYS)
     ever = (
         city_list.join(measured.select("city", "aux").distinct(), "city")
         .groupBy("pollutant_id")
         .agg(*[F.max(F.col("aux") == a).alias(f"has_{a}") for a in AUX_COLUMNS])
     )
-    ever = broadcast_if_small(ever, AXIS_MAX_ROWS)
 
     placed = aligned.join(levels, ["city", "date"], "left")
-    filled = interpolate_linear(placed, AUX_COLUMNS, CITY_KEYS).join(ever, "pollutant_id", "left")
+    filled = interpolate_linear(placed, AUX_COLUMNS, CITY_KEYS).join(F.broadcast(ever), "pollutant_id", "left")
     own = _aux_key("pollutant_id")
     aux = {
         a: F.when((own != F.lit(a)) & F.coalesce(F.col(f"has_{a}"), F.lit(False)), F.coalesce(F.col(a), F.lit(0.0)))

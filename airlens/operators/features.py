@@ -15,7 +15,6 @@ from airlens.config import (
     feature_columns,
 )
 from airlens.functions.columns import calendar_columns, pollutant_key_col
-from airlens.session import broadcast_if_small
 
 
 
@@ -28,7 +27,6 @@ FEATURES = tuple(feature_columns())
 # Columns of the model table, in order: key, today's target, inputs, labels.
 FEATURE_TABLE_COLUMNS = (*KEY, "target_t", *FEATURES, *LABEL_COLUMNS)
 BASE_FEATURES = tuple(f for f in FEATURES if f not in AUX_COLUMNS)
-SMALL_MAX_ROWS = 100_000
 
 
 def _full_frame_stat(stat, c: str, n: int) -> Column:
@@ -130,7 +128,6 @@ def complete_rows(features: DataFrame, flags: DataFrame | None = None) -> DataFr
     """Feature rows with every listed input and all three labels present."""
     if flags is None:
         flags = feature_flags(features)
-    flags = broadcast_if_small(flags, SMALL_MAX_ROWS)
     cond = F.lit(True)
     for f in BASE_FEATURES:
         cond = cond & F.col(f).isNotNull()
@@ -138,7 +135,7 @@ def complete_rows(features: DataFrame, flags: DataFrame | None = None) -> DataFr
         cond = cond & (~F.col(f"use_{a}") | F.col(a).isNotNull())
     for t in LABEL_COLUMNS:
         cond = cond & F.col(t).isNotNull()
-    return features.join(flags, "pollutant_id").where(cond).select(*features.columns)
+    return features.join(F.broadcast(flags), "pollutant_id").where(cond).select(*features.columns)
 
 
 def drop_incomplete(features: DataFrame) -> DataFrame:
@@ -163,7 +160,7 @@ def time_split(complete: DataFrame, params: TrainingParams = TrainingParams()) -
 
 def with_split(complete: DataFrame, split: DataFrame) -> DataFrame:
     """Complete rows tagged with their split; the split table is one row per pollutant day."""
-    return complete.join(broadcast_if_small(split, SMALL_MAX_ROWS), ["pollutant_id", "date"])
+    return complete.join(F.broadcast(split), ["pollutant_id", "date"])
 
 
 def pollutant_list(spark: SparkSession, pollutants=POLLUTANTS) -> DataFrame:

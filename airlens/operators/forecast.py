@@ -16,11 +16,7 @@ from airlens.config import AUX_COLUMNS, HORIZONS
 from airlens.functions.columns import pollutant_key_col, request_pollutant, trim_space, two_decimals
 from airlens.operators.features import BASE_FEATURES
 from airlens.operators.health import classify, with_advice
-from airlens.session import broadcast_if_small
 
-SMALL_MAX_ROWS = 100_000
-# Station and city dimensions: broadcast up to this many rows, shuffle beyond.
-DIMENSION_MAX_ROWS = 500_000
 
 
 def latest_features(features: DataFrame, flags: DataFrame, trained: DataFrame) -> DataFrame:
@@ -30,14 +26,14 @@ def latest_features(features: DataFrame, flags: DataFrame, trained: DataFrame) -
     never used instead. Labels are not checked.
     """
     rows = features.join(trained.select("pollutant_id"), "pollutant_id", "left_semi")
-    last = broadcast_if_small(rows.groupBy("pollutant_id").agg(F.max("date").alias("date")), SMALL_MAX_ROWS)
-    on_last = rows.join(last, ["pollutant_id", "date"], "left_semi")
+    last = rows.groupBy("pollutant_id").agg(F.max("date").alias("date"))
+    on_last = rows.join(F.broadcast(last), ["pollutant_id", "date"], "left_semi")
     cond = F.lit(True)
     for f in BASE_FEATURES:
         cond = cond & F.col(f).isNotNull()
     for a in AUX_COLUMNS:
         cond = cond & (~F.col(f"use_{a}") | F.col(a).isNotNull())
-    return on_last.join(broadcast_if_small(flags, SMALL_MAX_ROWS), "pollutant_id").where(cond).select(*features.columns)
+    return on_last.join(F.broadcast(flags), "pollutant_id").where(cond).select(*features.columns)
 
 
 def station_city_map(merged: DataFrame) -> DataFrame:
@@ -96,15 +92,14 @@ def resolve_city(requests: DataFrame, station_map: DataFrame, known: DataFrame)
     reduced per request by (tier, tiebreak).
     """
     req = requests.where(F.col("name") != "").select("request_id", "name", "state")
-    # The map and the city list grow with stations, not requests. Broadcasting
-    # them (when their size allows) keeps the request side unshuffled, so a
-    # name asked a million times never piles into one join task. They are
-    # persisted first, so the size check and the join compute them once.
-    smap = broadcast_if_small(station_map.select(
+    # The map and the city list grow with stations, not requests. Given as stored
+    # tables, Spark knows their sizes: it broadcasts small ones, and splits the
+    # tasks of names asked very often when it has to shuffle.
+    smap = station_map.select(
         F.col("station").alias("m_station"), F.col("state").alias("m_state"), F.col("city").alias("m_city"),
         F.lower("station").alias("m_lstation"), F.lower("state").alias("m_lstate"),
-    ).persist(), DIMENSION_MAX_ROWS)
-    cities = broadcast_if_small(known.select(F.col("city").alias("k_city")).distinct().persist(), DIMENSION_MAX_ROWS)
+    )
+    cities = known.select(F.col("city").alias("k_city")).distinct()
 
     def candidates(tier: int, joined: DataFrame, city: str, tie: list) -> DataFrame:
         return joined.select(
@@ -172,12 +167,7 @@ def answer_requests(normalized: DataFrame, resolved: DataFrame, forecasts: DataF
     Failures, in order: blank_name, pollutant_unavailable, unresolved,
     city_lacks_pollutant. Repeated requests are answered separately.
     """
-    available = broadcast_if_small(
-        forecasts.select(F.col("pollutant_id").alias("a_pollutant")).distinct(), SMALL_MAX_ROWS
-    )
-    # Forecasts hold one row per (pollutant, city, horizon); broadcasting them
-    # keeps popular cities from skewing the request joins.
-    forecasts = broadcast_if_small(forecasts, DIMENSION_MAX_ROWS)
+    available = F.broadcast(forecasts.select(F.col("pollutant_id").alias("a_pollutant")).distinct())
     covered = forecasts.select(F.col("pollutant_id").alias("c_pollutant"), F.col("city").alias("c_city")).distinct()
     req = (
         normalized.join(resolved, "request_id", "left")

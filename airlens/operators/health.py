@@ -1,7 +1,7 @@
 """Health bands and advice.
 
-The band and advice tables are small fixed lookups; they are broadcast after
-a size check, so classifying a fact table never shuffles it.
+The band and advice tables are small fixed lookups, which Spark broadcasts by
+their size, so classifying a fact table does not shuffle it.
 """
 
 from __future__ import annotations
@@ -10,29 +10,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlens.config import TOP_LEVEL, UNKNOWN_COLOR, UNKNOWN_LEVEL
-from airlens.session import broadcast_if_small
-
-LOOKUP_MAX_ROWS = 10_000
 
 
 def _band_tables(bands: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The band rows, and per pollutant the colour of its top level."""
-    rows = broadcast_if_small(
-        bands.select(
-            F.col("pollutant_id").alias("b_pollutant"),
-            F.col("level").alias("b_level"),
-            F.col("lo").alias("b_lo"),
-            F.col("hi").alias("b_hi"),
-            F.col("color").alias("b_color"),
-        ),
-        LOOKUP_MAX_ROWS,
-    )
-    tops = broadcast_if_small(
-        bands.groupBy("pollutant_id").agg(
-            F.max(F.when(F.col("level") == TOP_LEVEL, F.col("color"))).alias("t_color")
-        ).withColumnRenamed("pollutant_id", "t_pollutant"),
-        LOOKUP_MAX_ROWS,
+    rows = bands.select(
+        F.col("pollutant_id").alias("b_pollutant"),
+        F.col("level").alias("b_level"),
+        F.col("lo").alias("b_lo"),
+        F.col("hi").alias("b_hi"),
+        F.col("color").alias("b_color"),
     )
+    tops = bands.groupBy("pollutant_id").agg(
+        F.max(F.when(F.col("level") == TOP_LEVEL, F.col("color"))).alias("t_color")
+    ).withColumnRenamed("pollutant_id", "t_pollutant")
     return rows, tops
 
 
@@ -80,9 +71,7 @@ def advice_text(template: Column, pollutant: Column) -> Column:
 
 def with_advice(df: DataFrame, advice: DataFrame, level: str = "level", pollutant: str = "pollutant_id") -> DataFrame:
     """Add the advice text for each row's level; an unknown level uses the Unknown text."""
-    lookup = broadcast_if_small(
-        advice.select(F.col("level").alias("a_level"), F.col("template").alias("a_template")), LOOKUP_MAX_ROWS
-    )
+    lookup = advice.select(F.col("level").alias("a_level"), F.col("template").alias("a_template"))
     fallback = advice.where(F.col("level") == UNKNOWN_LEVEL).agg(F.max("template")).scalar()
     joined = df.join(lookup, F.col(level) == F.col("a_level"), "left")
     return joined.select(

@@ -1,22 +1,23 @@
 """Robust feature scaling: (x - median) / IQR per pollutant and feature.
 
-Statistics come from training rows only. Exact quantiles interpolate
-linearly between order statistics (Spark's `percentile`); for very large
-training sets `percentile_approx` gives a mergeable sketch per group instead
-of holding every value of a group in one task.
+Statistics come from training rows only. Exact quantiles interpolate linearly
+between order statistics. They are found by counting: approximate quantiles
+split a feature's values into bands, and only the few values of the bands that
+hold a wanted rank are sorted, so no task holds all values of a feature.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airlens.session import broadcast_if_small
-
 QUANTILES = (0.25, 0.5, 0.75)
-STATS_MAX_ROWS = 100_000
+STATS_KEY = ("pollutant_id", "feature")
+# A narrow band on each quantile: ten times as wide as the sketch may err.
+BAND_EDGES = tuple(q + d for q in QUANTILES for d in (-0.001, 0.001))
+SKETCH_ACCURACY = 10_000
 
 
 def long_values(rows: DataFrame, feature_names: Sequence[str]) -> DataFrame:
@@ -25,26 +26,66 @@ def long_values(rows: DataFrame, feature_names: Sequence[str]) -> DataFrame:
     return wide.unpivot(["pollutant_id"], list(feature_names), "feature", "value")
 
 
+def exact_quantiles(values: DataFrame) -> DataFrame:
+    """The exact QUANTILES of each (pollutant, feature), as an array q; nulls do not count.
+
+    The band edges only steer how many values are sorted: the ranks are counted,
+    so the result is exact wherever the edges fall, and ties share a band.
+    """
+    values = values.where(F.col("value").isNotNull())
+    edges = values.groupBy(*STATS_KEY).agg(
+        F.percentile_approx("value", F.array(*[F.lit(e) for e in BAND_EDGES]), SKETCH_ACCURACY).alias("edges")
+    )
+    band = F.size(F.filter("edges", lambda edge: edge < F.col("value")))
+    banded = values.join(F.broadcast(edges), list(STATS_KEY)).select(*STATS_KEY, "value", band.alias("band"))
+
+    series = Window.partitionBy(*STATS_KEY)
+    bands = banded.groupBy(*STATS_KEY, "band").agg(F.count("*").alias("size")).select(
+        *STATS_KEY, "band", "size",
+        (F.sum("size").over(series.orderBy("band")) - F.col("size")).alias("before"),
+        F.sum("size").over(series).alias("total"),
+    )
+    at = {q: (F.col("total") - 1) * F.lit(q) for q in QUANTILES}
+    ranks = F.array(*[
+        F.struct(F.lit(q).alias("quantile"), pos.alias("pos"), rank(pos).alias("rank"))
+        for q, pos in at.items() for rank in (F.floor, F.ceil)
+    ])
+    wanted = bands.select(*STATS_KEY, "band", "size", "before", F.explode(ranks).alias("r")).select(
+        *STATS_KEY, "band", "size", "r.quantile", "r.pos", (F.col("r.rank") - F.col("before")).alias("rank")
+    ).where((F.col("rank") >= 0) & (F.col("rank") < F.col("size")))
+
+    in_band = [*STATS_KEY, "band"]
+    counted = banded.join(F.broadcast(wanted.select(*in_band)), in_band, "left_semi").groupBy(*in_band, "value").agg(
+        F.count("*").alias("n"))
+    placed = counted.withColumn("upto", F.sum("n").over(Window.partitionBy(*in_band).orderBy("value")))
+    found = placed.join(F.broadcast(wanted), in_band).where(
+        (F.col("rank") < F.col("upto")) & (F.col("rank") >= F.col("upto") - F.col("n")))
+    ends = found.groupBy(*STATS_KEY, "quantile", "pos").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
+    between = (F.ceil("pos") - F.col("pos")) * F.col("lo") + (F.col("pos") - F.floor("pos")) * F.col("hi")
+    value = F.when(F.col("lo") == F.col("hi"), F.col("lo")).otherwise(between)
+    return ends.groupBy(*STATS_KEY).agg(
+        F.array(*[F.max(F.when(F.col("quantile") == q, value)) for q in QUANTILES]).alias("q"))
+
+
 def robust_scale(
     train_rows: DataFrame,
     selected: DataFrame,
     feature_names: Sequence[str],
     exact: bool = True,
-    accuracy: int = 10_000,
+    accuracy: int = SKETCH_ACCURACY,
 ) -> DataFrame:
     """q25, median, q75 and IQR of each listed feature over the training rows.
 
     A zero IQR becomes 1, so constant features (a weekend flag in a short
     window, an unused auxiliary pollutant) pass through centred, not erased.
     """
-    values = long_values(train_rows, feature_names).join(
-        broadcast_if_small(selected.select("pollutant_id", "feature"), STATS_MAX_ROWS),
-        ["pollutant_id", "feature"],
-        "left_semi",
-    )
-    qs = F.array(*[F.lit(q) for q in QUANTILES])
-    agg = F.percentile("value", qs) if exact else F.percentile_approx("value", qs, accuracy)
-    stats = values.groupBy("pollutant_id", "feature").agg(agg.alias("q"))
+    listed = F.broadcast(selected.select(*STATS_KEY))
+    values = long_values(train_rows, feature_names).join(listed, list(STATS_KEY), "left_semi")
+    if exact:
+        stats = exact_quantiles(values)
+    else:
+        qs = F.array(*[F.lit(q) for q in QUANTILES])
+        stats = values.groupBy(*STATS_KEY).agg(F.percentile_approx("value", qs, accuracy).alias("q"))
     spread = F.col("q")[2] - F.col("q")[0]
     return stats.select(
         "pollutant_id",
@@ -66,7 +107,7 @@ def apply_scaling(rows: DataFrame, stats: DataFrame, feature_names: Sequence[str
     per_pollutant = stats.groupBy("pollutant_id").agg(
         F.map_from_entries(F.collect_list(F.struct("feature", F.struct("median", "iqr")))).alias("__scale")
     )
-    joined = rows.join(broadcast_if_small(per_pollutant, STATS_MAX_ROWS), "pollutant_id", "left")
+    joined = rows.join(F.broadcast(per_pollutant), "pollutant_id", "left")
     scaled = {
         f: (F.col(f).cast("double") - F.col("__scale")[f]["median"]) / F.col("__scale")[f]["iqr"]
         for f in feature_names

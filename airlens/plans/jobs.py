@@ -18,18 +18,18 @@ from airlens.streaming import feed as stream_feed
 from airlens.streaming import readings as stream_readings
 from airlens.plans import training
 from airlens.plans.stages import FeatureSet, build_daily_table, build_feature_set, build_merged_table, input_key
-from airlens.session import new_run_dir, shared_dir, spread, use_utc
+from airlens.session import new_run_dir, shared_dir, use_utc
 from airlens.sources.tables import read_marked, read_table, stream_source, table_path, write_and_reload
 
 
-# Fact tables whose per-row parsing and aggregation should use every core.
-SPREAD_TABLES = ("aq_readings", "merged_days", "feed_pages")
-
-
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     use_utc(spark)
-    df = read_table(spark, data_dir, name)
-    return spread(df) if name in SPREAD_TABLES else df
+    return read_table(spark, data_dir, name)
+
+
+def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """A table that a job uses several times, computed once; Spark plans its joins by the stored size."""
+    return write_and_reload(spark, df, new_run_dir(spark, name))
 
 
 # ---- cleaning the raw history ------------------------------------------------
@@ -60,7 +60,7 @@ def station_dim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _kept_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest reading of each day, stored, so that steps which use it several times read the raw history once."""
-    return write_and_reload(spark, latest_per_day(spark, data_dir), new_run_dir(spark, "latest_per_day"))
+    return _stored(spark, latest_per_day(spark, data_dir), "latest_per_day")
 
 
 def build_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -388,21 +388,23 @@ def normalize_request_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_city(spark: SparkSession, data_dir: str) -> DataFrame:
     fs = _features(spark, data_dir)
-    return forecast.resolve_city(
-        normalize_request_keys(spark, data_dir), forecast.station_city_map(fs.merged), forecast.known_cities(_latest(fs))
-    )
+    stations = _stored(spark, forecast.station_city_map(fs.merged), "station_map")
+    cities = _stored(spark, forecast.known_cities(_latest(fs)), "known_cities")
+    return forecast.resolve_city(normalize_request_keys(spark, data_dir), stations, cities)
 
 
 def answer_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.answer_requests(
-        normalize_request_keys(spark, data_dir), resolve_city(spark, data_dir), _forecasts(spark, data_dir)
+        normalize_request_keys(spark, data_dir), resolve_city(spark, data_dir),
+        _stored(spark, _forecasts(spark, data_dir), "forecasts"),
     )
 
 
 def answer_requests_mean_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every forecast request answered from the mean-change forecasts, or the reason it fails."""
     return forecast.answer_requests(
-        normalize_request_keys(spark, data_dir), resolve_city(spark, data_dir), forecast_mean_delta(spark, data_dir)
+        normalize_request_keys(spark, data_dir), resolve_city(spark, data_dir),
+        _stored(spark, forecast_mean_delta(spark, data_dir), "forecasts"),
     )
 
 
@@ -544,7 +546,8 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     from airlens.plans.refresh import daily_refresh as run_refresh
 
     use_utc(spark)
-    root = new_run_dir(spark, "refresh")
+    # The store belongs to the history's files as they are, so running again the same day appends nothing.
+    root = f"{shared_dir(spark)}/airlens/refresh/{input_key(spark, table_path(data_dir, 'aq_readings'), TrainingParams())}"
     return run_refresh(
         spark,
         pages=_table(spark, data_dir, "feed_pages"),

@@ -8,6 +8,7 @@ written table.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,15 +43,10 @@ def build_daily_table(spark: SparkSession, raw: DataFrame, out_dir: str) -> Data
 
 # Raise this when the cleaning, feature or model code changes what it returns, so that stored results are made anew.
 FEATURE_VERSION = 3
-GATE_COLUMNS = ("pollutant_id", "n_cities", "n_days", "n_train", "n_test", "skip_reason")
 
 
 class FeatureSet:
-    """Every table of the feature stage, planned on first use.
-
-    Steps that check a side's size before broadcasting run a small job when
-    planned, so each table is only planned when a caller asks for it.
-    """
+    """Every table of the feature stage, planned (and stored, if out_dir is given) on first use."""
 
     def __init__(self, spark: SparkSession, merged: DataFrame, params: TrainingParams, out_dir: str | None,
                  reuse: bool = False):
@@ -86,26 +82,30 @@ class FeatureSet:
 
     @cached_property
     def with_aux(self) -> DataFrame:
-        return city.attach_aux(self.aligned, self.merged)
+        return city.attach_aux(self.aligned, self.merged, self.eligible)
 
-    @cached_property
-    def features(self) -> DataFrame:
-        path = f"{self.out_dir}/features" if self.out_dir is not None else None
-        if path is not None and self.reuse:
-            stored = read_marked(self.spark, path, features.FEATURE_TABLE_COLUMNS)
-            if stored is not None:
-                return stored
+    def _stored(self, name: str, make: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> DataFrame:
+        """A table of this stage kept at out_dir; with reuse, a complete earlier copy is read instead of made."""
+        if self.out_dir is None:
+            return make()
+        path = f"{self.out_dir}/{name}"
+        stored = read_marked(self.spark, path) if self.reuse else None
+        return write_marked(self.spark, make(), path, partition_by) if stored is None else stored
+
+    def _build_features(self) -> DataFrame:
         attrs = self.index.join(self.locations, ["pollutant_id", "city"], "left").select(
             "pollutant_id", "city", "node_id", "lat", "lon"
         )
-        feats = features.build_city_features(self.with_aux, attrs)
-        if path is None:
-            return feats
-        return write_marked(self.spark, feats, path, partition_by=("pollutant_id",))
+        return features.build_city_features(self.with_aux, attrs)
+
+    @cached_property
+    def features(self) -> DataFrame:
+        table = self._stored("features", self._build_features, ("pollutant_id",))
+        return table.select(*features.FEATURE_TABLE_COLUMNS)
 
     @cached_property
     def flags(self) -> DataFrame:
-        return features.feature_flags(self.features).persist()
+        return self._stored("flags", lambda: features.feature_flags(self.features))
 
     @cached_property
     def selected(self) -> DataFrame:
@@ -117,7 +117,7 @@ class FeatureSet:
 
     @cached_property
     def split(self) -> DataFrame:
-        return features.time_split(self.complete, self.params).persist()
+        return self._stored("split", lambda: features.time_split(self.complete, self.params))
 
     @cached_property
     def tagged(self) -> DataFrame:
@@ -125,15 +125,8 @@ class FeatureSet:
 
     @cached_property
     def gates(self) -> DataFrame:
-        """Gate decisions; with reuse they are stored next to the feature table and read back."""
-        if self.out_dir is not None and self.reuse:
-            path = f"{self.out_dir}/gates"
-            stored = read_marked(self.spark, path, GATE_COLUMNS)
-            if stored is not None:
-                return stored
-            gates = features.training_gates(self.spark, self.eligible, self.aligned, self.tagged, self.params)
-            return write_marked(self.spark, gates, path)
-        return features.training_gates(self.spark, self.eligible, self.aligned, self.tagged, self.params)
+        return self._stored("gate_decisions", lambda: features.training_gates(
+            self.spark, self.eligible, self.aligned, self.tagged, self.params))
 
 
 def build_feature_set(

@@ -1,4 +1,4 @@
-"""Session settings, scratch space and guarded broadcasts."""
+"""Session settings and the shared folder for stored tables."""
 
 from __future__ import annotations
 
@@ -6,8 +6,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "airlens") -> SparkSession:
@@ -53,26 +52,3 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, under the shared folder."""
     return f"{shared_dir(spark)}/airlens/{job}/{uuid.uuid4().hex}"
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint a broadcast only after checking the side really is small.
-
-    Counting at most max_rows + 1 rows is cheap for the fixed lookup tables
-    and persisted aggregates this is used on; beyond the bound the plan falls
-    back to a shuffled join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the session has cores.
-
-    A table stored as a few large row groups is read by as many tasks, and the
-    per-row parsing that follows would leave the other cores idle. Inputs that
-    already have at least one partition per core pass through untouched, so a
-    large scan never gets an extra shuffle from this.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -69,7 +69,7 @@ def write_marked(spark: SparkSession, df: DataFrame, path: str, partition_by: Se
     return stored
 
 
-def read_marked(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame | None:
+def read_marked(spark: SparkSession, path: str, columns: Sequence[str] = ("*",)) -> DataFrame | None:
     """A table stored by write_marked, or None if it is missing or its write did not end."""
     try:
         spark.read.parquet(f"{path}_complete")

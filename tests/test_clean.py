@@ -98,13 +98,3 @@ def test_daily_table_counts_rejected_times_in_the_same_pass(spark):
                    dt.date(2026, 3, 3): (10.0, True)}
     kept = spark.read.parquet(f"{out}/latest_per_day")
     assert kept.where(F.col("date").isNull()).count() == 0 and kept.count() == 2
-
-
-def test_spread_only_touches_scans_with_fewer_partitions_than_cores(spark):
-    from airlens.session import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    few = spark.range(100).coalesce(1)
-    many = spark.range(100).repartition(cores * 2)
-    assert spread(few).rdd.getNumPartitions() == cores
-    assert spread(many).rdd.getNumPartitions() == cores * 2
