@@ -10,6 +10,7 @@ day already collected and appends nothing.
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from airlens.config import TrainingParams
 from airlens.operators import forecast
 from airlens.operators.features import pollutant_list
 from airlens.plans.stages import build_daily_table, build_feature_set, build_merged_table
-from airlens.plans.training import publish_snapshot, train_run, trained_pollutants
+from airlens.plans.training import publish_snapshot, train_run
 from airlens.sources import feed
 from airlens.sources.tables import write_table
 
@@ -54,7 +55,8 @@ def daily_refresh(spark: SparkSession, pages: DataFrame, base_history: str, payl
     latest = spark.read.parquet(f"{run_dir}/snapshot/latest").groupBy("pollutant_id").agg(
         F.count("*").alias("n_snapshot_cities")
     )
-    trained = trained_pollutants(gates).withColumn("n_models", F.lit(3))
+    models = Counter(pollutant for pollutant, _ in fitted)
+    trained = spark.createDataFrame(list(models.items()), "pollutant_id string, n_models int")
     return (
         pollutant_list(spark, params.pollutants)
         .join(gates.select("pollutant_id", "skip_reason"), "pollutant_id", "left")
