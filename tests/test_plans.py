@@ -4,7 +4,10 @@ import contextlib
 import datetime as dt
 import io
 
+import pytest
+
 from airlens.operators import clean
+from airlens.plans import jobs
 
 
 def _plan(df):
@@ -40,3 +43,13 @@ def test_fill_chain_shuffles_the_grid_once_and_runs_no_python(spark):
                         if "Exchange hashpartitioning(station" in line and "pollutant_id" in line]
     assert len(series_exchanges) == 1
     assert "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("job", [
+    jobs.latest_per_day, jobs.build_grid, jobs.attach_observations, jobs.fill_forward_backward, jobs.fill_weather,
+    jobs.station_data_quality, jobs.station_outages,
+])
+def test_jobs_scan_the_raw_history_at_most_once(spark, sf0001, job):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")  # whole paths in the plan
+    scans = _plan(job(spark, sf0001)).count("aq_readings.parquet")
+    assert scans == 1 if job is jobs.latest_per_day else scans <= 1
