@@ -110,7 +110,9 @@ def candidate_pairs(sets: DataFrame, rules: NearDuplicateRules, out_dir: str) ->
     spark = sets.sparkSession
     rows = sets.select("id", F.explode("bands").alias("band"))
     first = rows.groupBy("band").agg(F.min("id").alias("a"), F.max("id").alias("z")).where("a < z").select("band", "a")
-    pairs = rows.join(first, "band").where("a < id").select("a", F.col("id").alias("b")).distinct()
+    # Stored, so that the join can split the rows of a bucket that holds much of the input.
+    first = write_and_reload(spark, first, f"{out_dir}/first")
+    pairs = rows.join(first.hint("merge"), "band").where("a < id").select("a", F.col("id").alias("b")).distinct()
     pairs = write_and_reload(spark, pairs, f"{out_dir}/pairs")
     known = sets.select("id", "sketch")
     both = (pairs.join(known.select(F.col("id").alias("a"), F.col("sketch").alias("x")), "a")
@@ -212,7 +214,8 @@ def group_near_duplicates(docs: DataFrame, rules: NearDuplicateRules = NearDupli
     clusters = connected_components(candidate_pairs(sets, rules, out_dir), f"{out_dir}/clusters")
     sized = clusters.join(sets.select(F.col("id").alias("node"), "n_shingles"), "node")
     blocks = sized.groupBy("component").agg(F.ceil(F.sum("n_shingles") / rules.block).cast("long").alias("n_blocks"))
-    clusters = write_and_reload(spark, clusters.join(blocks, "component").select(
+    blocks = write_and_reload(spark, blocks, f"{out_dir}/blocks")
+    clusters = write_and_reload(spark, clusters.join(blocks.hint("merge"), "component").select(
         F.col("node").alias("id"), F.col("component").alias("cluster"), "n_blocks"), f"{out_dir}/placed")
     links = confirmed_links(docs, clusters, rules, key, text)
 
