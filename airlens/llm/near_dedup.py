@@ -32,8 +32,8 @@ SKETCH = 128
 class NearDuplicateRules:
     """words: shingle length. similarity: least Jaccard similarity of a link, in percent. bands, rows: a
     pair at 85 % shares one of 40 bands of 8 minima in all but 3 of a million cases. sketch: least share
-    of equal minima (of 128, one byte each) between a set and the first of its bucket. block: shingles of
-    a cluster that one task compares at once; larger clusters are compared block by block."""
+    of equal minima (of 128, one byte each) between a set and the first of its bucket. block, sets: about how
+    many shingles and how many sets a block of a cluster holds; larger clusters are compared block by block."""
 
     words: int = 5
     similarity: int = 80
@@ -41,6 +41,7 @@ class NearDuplicateRules:
     rows: int = 8
     sketch: float = 0.5
     block: int = 2_000_000
+    sets: int = 3_000
 
 
 def shingle_set(text: str, words: int) -> np.ndarray:
@@ -144,8 +145,13 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
         if hi > lo:
             has = np.zeros((len(sets), min(width, column[hi - 1] - column[lo] + 1)), np.float32)
             has[owner[lo:hi], column[lo:hi] - column[lo]] = 1
-            common += has @ has.T
-    return 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+            for at in range(0, len(sets), 512):
+                common[at:at + 512] += has[at:at + 512] @ has.T
+    linked = np.empty(common.shape, bool)
+    for k, row in enumerate(common):  # row by row: wider numbers for the whole matrix would take several times its memory
+        both = row.astype(np.int64)
+        linked[k] = 100 * both >= percent * (sizes[k] + sizes - both)
+    return linked
 
 
 def _forest(linked: np.ndarray) -> list[tuple[int, int]]:
@@ -164,6 +170,14 @@ def _forest(linked: np.ndarray) -> list[tuple[int, int]]:
     return edges
 
 
+def count_blocks(clusters: DataFrame, sets: DataFrame, rules: NearDuplicateRules) -> DataFrame:
+    """(component, n_blocks): so many blocks that neither the shingles of a block nor its sets, whose square
+    is the size of a comparison, grow with the cluster."""
+    sized = clusters.join(sets.select(F.col("id").alias("node"), "n_shingles"), "node")
+    needed = F.greatest(F.ceil(F.sum("n_shingles") / rules.block), F.ceil(F.count("*") / rules.sets))
+    return sized.groupBy("component").agg(needed.cast("long").alias("n_blocks"))
+
+
 def confirmed_links(docs: DataFrame, clusters: DataFrame, rules: NearDuplicateRules, key: str, text: str) -> DataFrame:
     """(a, b) links that connect all sets of a cluster whose true similarity is high enough.
 
@@ -212,9 +226,7 @@ def group_near_duplicates(docs: DataFrame, rules: NearDuplicateRules = NearDupli
     sets = write_and_reload(spark, sets, f"{out_dir}/sets")
 
     clusters = connected_components(candidate_pairs(sets, rules, out_dir), f"{out_dir}/clusters")
-    sized = clusters.join(sets.select(F.col("id").alias("node"), "n_shingles"), "node")
-    blocks = sized.groupBy("component").agg(F.ceil(F.sum("n_shingles") / rules.block).cast("long").alias("n_blocks"))
-    blocks = write_and_reload(spark, blocks, f"{out_dir}/blocks")
+    blocks = write_and_reload(spark, count_blocks(clusters, sets, rules), f"{out_dir}/blocks")
     clusters = write_and_reload(spark, clusters.join(blocks.hint("merge"), "component").select(
         F.col("node").alias("id"), F.col("component").alias("cluster"), "n_blocks"), f"{out_dir}/placed")
     links = confirmed_links(docs, clusters, rules, key, text)

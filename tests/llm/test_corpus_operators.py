@@ -66,9 +66,17 @@ def test_large_clusters_are_compared_block_by_block(spark):
             words[k] = f"x{n}_{k}"
         texts[n] = " ".join(words)
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
-    rules = near_dedup.NearDuplicateRules(words=3, similarity=85, block=3000)
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_dedup.group_near_duplicates(docs, rules).collect()}
-    assert got == brute_groups(texts, 3, 85)
+    for limit in ({"block": 3000}, {"sets": 9}):
+        rules = near_dedup.NearDuplicateRules(words=3, similarity=85, **limit)
+        got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_dedup.group_near_duplicates(docs, rules).collect()}
+        assert got == brute_groups(texts, 3, 85)
+
+
+def test_blocks_of_short_texts_are_bounded_in_sets(spark):
+    clusters = spark.range(41_000).selectExpr("id node", "0L component")
+    sets = spark.range(41_000).selectExpr("id", "48L n_shingles")
+    rules = near_dedup.NearDuplicateRules()
+    assert near_dedup.count_blocks(clusters, sets, rules).first().n_blocks == -(-41_000 // rules.sets)
 
 
 def test_equal_texts(odd_docs, no_docs, texts):
