@@ -66,21 +66,42 @@ KNOWN = (
 )
 
 
+# A line that is a copyright notice: a year, a sign, a field to fill in or a name follows. Lines of running
+# text that begin with "copyright holder" or with an item (c) are none.
+_NOTICE = (
+    r"(?m)^[^\p{L}\p{N}\n]*(?:"
+    r"(?i:copyright)[ \t:,]*(?:(?i:\(c\))|[©\[<{]|\d{4})"
+    r"|(?:(?i:\(c\))|©)[ \t]*(?:(?i:copyright)|[\[<{]|\d{4})"
+    r"|©[ \t]*\p{L}"
+    r"|(?:Copyright|COPYRIGHT)[ \t]+(?:(?:by|BY|the|The|THE)[ \t]+)?"
+    r"(?!(?i:holders?|owners?|ownership|notices?|licen[cs]es?|laws?|acts?|and|or|in|on|of|is|are|also)\b)\p{Lu}"
+    r")[^\n]*|^[^\p{L}\p{N}\n]*(?i:all rights reserved)[^\p{L}\p{N}\n]*(?=\n|\z)"
+)
+
+
 def canonical_lines(text: Column) -> Column:
-    """The text's canonical form with its line ends kept; null is empty."""
-    form = F.lower(F.coalesce(text, F.lit("")))
-    form = F.regexp_replace(form, r"(?m)^[^\p{L}\p{N}\n]*(copyright|\(c\)|©)[^\n]*$", "")
-    form = F.regexp_replace(form, r"[^\p{L}\p{N}\n]+", " ")
-    # A search for plain text costs far less than the patterns, which few texts need.
-    respelled = form
-    for spelling, same in EQUIVALENT.items():
-        respelled = F.regexp_replace(respelled, rf"\b{spelling.replace(' ', '[ ]')}(?=s?\b)", same)
-    return F.when(reduce(or_, (form.contains(spelling) for spelling in EQUIVALENT)), respelled).otherwise(form)
+    """The text in lower case without punctuation and copyright notices, its line ends kept; null is empty."""
+    form = F.regexp_replace(F.coalesce(text, F.lit("")), _NOTICE, "")
+    return F.regexp_replace(F.lower(form), r"[^\p{L}\p{N}\n]+", " ")
+
+
+def respelled(lines: Column) -> Column:
+    """Canonical lines joined into one, with one spelling for words written in several ways."""
+
+    def respell(form: Column) -> Column:
+        same = form
+        for spelling, right in EQUIVALENT.items():
+            same = F.regexp_replace(same, rf"\b{spelling}(?=s?\b)", right)
+        # A search for plain text costs far less than the patterns, which few texts need.
+        return F.when(reduce(or_, (form.contains(spelling) for spelling in EQUIVALENT)), same).otherwise(form)
+
+    # As the item of an array, the joined text is computed once for all searches.
+    return F.transform(F.array(F.trim(F.regexp_replace(lines, r"\s+", " "))), respell)[0]
 
 
 def canonical(text: Column) -> Column:
-    """The canonical form in one line."""
-    return F.trim(F.regexp_replace(canonical_lines(text), r"\s+", " "))
+    """The canonical form in one line, which does not depend on where the text's lines end."""
+    return respelled(canonical_lines(text))
 
 
 def known_digests(spark: SparkSession, known=KNOWN) -> DataFrame:
@@ -97,8 +118,8 @@ def scan_licences(docs: DataFrame, digests: DataFrame, key: str = "doc_id", text
     digests is a fixed list of licence texts, far smaller than the documents.
     """
     form = docs.select(F.col(key).alias(key), canonical_lines(F.col(text)).alias("form"))
-    units = form.select(key, F.sha1(F.trim(F.regexp_replace("form", r"\s+", " "))).alias("text_digest"),
-                        F.transform(F.array_distinct(F.split("form", "\n")), lambda x: F.sha1(F.trim(x))).alias("lines"))
+    units = form.select(key, F.sha1(respelled(F.col("form"))).alias("text_digest"),
+                        F.transform(F.array_distinct(F.split("form", "\n")), lambda x: F.sha1(respelled(x))).alias("lines"))
     units = units.select(key, "text_digest", F.explode(F.array_union(F.array("text_digest"), "lines")).alias("digest"))
     found = units.join(digests, "digest", "left")
     whole = F.max(F.when(F.col("digest") == F.col("text_digest"), F.col("licence")))

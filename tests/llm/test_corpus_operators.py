@@ -248,6 +248,16 @@ def test_licences(spark, odd_docs, no_docs):
     assert found == {1: ("ISC", ["ISC"]), 2: (None, ["Apache-2.0"]), 3: (None, [])}
 
 
+def test_licences_do_not_depend_on_line_ends(spark):
+    """Any word of a licence text may begin a line."""
+    mit = next(t for k, t in licences.KNOWN if k == "MIT")
+    words = mit.split()
+    rows = [(n, " ".join(words[:n]) + "\n" + " ".join(words[n:])) for n in range(1, len(words))]
+    rows.append((0, "Copyright 2001 A Person\nCopyright The Authors\n(c) 2002 B\nAll rights reserved.\n\n" + mit))
+    found = licences.scan_licences(spark.createDataFrame(rows, "doc_id long, text string"), licences.known_digests(spark))
+    assert found.where("whole_licence = 'MIT'").count() == len(rows)
+
+
 def test_pieces_agree_with_the_original_library(odd_docs, no_docs, texts):
     model = pieces.read_model()
     original = pieces.PieceEncoder(model).original
