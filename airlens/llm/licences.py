@@ -7,7 +7,10 @@ and notices. The whole text is looked up, and each of its lines, since notices s
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
 from functools import reduce
+from importlib.resources import files
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +31,25 @@ EQUIVALENT = {
     "https": "http",
 }
 
+# Parts of licence texts that each work fills in: names of holders, and the address of a publisher that moved.
+FILLED_IN = {
+    r"neither the names? of .{1,200}? nor the names? of (\w+ )?contributors": "neither the name of the copyright owner nor the names of its contributors",
+    r"provided by .{1,200}? as is": "provided by the copyright owners and contributors as is",
+    r"as is and .{1,200}? disclaims? all warranties": "as is and the author disclaims all warranties",
+    r"in no event shall .{1,200}? be liable": "in no event shall the copyright owner be liable",
+    r"\b(51 franklin st|59 temple place|675 mass ave).{1,60}? usa\b ?": "",
+}
+_FILLED_IN_NEAR = ("in no event shall", "free software foundation")
+
+# Titles that stand above licence texts which have none of their own.
+TITLES = {
+    "MIT": ("MIT License", "The MIT License", "The MIT License (MIT)"),
+    "ISC": ("ISC License", "The ISC License", "ISC License (ISC)"),
+    "0BSD": ("BSD Zero Clause License", "Zero-Clause BSD", "BSD Zero Clause License (0BSD)"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "The 2-Clause BSD License", "BSD 2-Clause \"Simplified\" License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "The 3-Clause BSD License", "BSD 3-Clause \"New\" or \"Revised\" License"),
+}
+
 _AS_IS = (
     "THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE "
     "INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR "
@@ -35,7 +57,7 @@ _AS_IS = (
     "DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN "
     "CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."
 )
-# Licence texts and the notices by which works name their licence, by SPDX identifier.
+# Short licence texts and the notices by which works name their licence, by SPDX identifier.
 KNOWN = (
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
      "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
@@ -92,8 +114,12 @@ def respelled(lines: Column) -> Column:
         same = form
         for spelling, right in EQUIVALENT.items():
             same = F.regexp_replace(same, rf"\b{spelling}(?=s?\b)", right)
+        filled = same
+        for part, right in FILLED_IN.items():
+            filled = F.regexp_replace(filled, part, right)
+        same = F.when(reduce(or_, (form.contains(near) for near in _FILLED_IN_NEAR)), F.trim(filled)).otherwise(same)
         # A search for plain text costs far less than the patterns, which few texts need.
-        return F.when(reduce(or_, (form.contains(spelling) for spelling in EQUIVALENT)), same).otherwise(form)
+        return F.when(reduce(or_, (form.contains(spelling) for spelling in (*EQUIVALENT, *_FILLED_IN_NEAR))), same).otherwise(form)
 
     # As the item of an array, the joined text is computed once for all searches.
     return F.transform(F.array(F.trim(F.regexp_replace(lines, r"\s+", " "))), respell)[0]
@@ -104,9 +130,28 @@ def canonical(text: Column) -> Column:
     return respelled(canonical_lines(text))
 
 
-def known_digests(spark: SparkSession, known=KNOWN) -> DataFrame:
-    """(digest, licence) of (licence, text) pairs."""
-    texts = spark.createDataFrame(list(known), "licence string, text string")
+def known_texts() -> list[tuple[str, str]]:
+    """(licence, text) of every known notice and licence text, by SPDX identifier.
+
+    A licence text is there with and without its title, the numbers of its conditions (in short texts) and
+    the appendix on how to apply it, since works leave these out.
+    """
+    stored = [(f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in files(__package__).joinpath("licence_texts").iterdir() if f.name.endswith(".txt")]
+    found = set(KNOWN)
+    for licence, text in (*stored, *(k for k in KNOWN if len(k[1]) > 300)):
+        bodies = {text, re.split(r"(?<=END OF TERMS AND CONDITIONS)", text)[0]}
+        if licence in TITLES:
+            bodies.add(re.sub(r"(?m)^\d\. ", "", text))
+            bodies |= {f"{title}\n\n{body}" for title in TITLES[licence] for body in bodies}
+        else:
+            bodies |= {body.lstrip().split(end, 1)[1] for body in bodies for end in ("\n", "\n\n")}
+        found |= {(licence, body) for body in bodies}
+    return sorted(found)
+
+
+def known_digests(spark: SparkSession, known: Iterable[tuple[str, str]] | None = None) -> DataFrame:
+    """(digest, licence) of (licence, text) pairs, by default of all known texts."""
+    texts = spark.createDataFrame(list(known_texts() if known is None else known), "licence string, text string")
     return texts.groupBy(F.sha1(canonical(F.col("text"))).alias("digest")).agg(F.min("licence").alias("licence"))
 
 

@@ -258,6 +258,20 @@ def test_licences_do_not_depend_on_line_ends(spark):
     assert found.where("whole_licence = 'MIT'").count() == len(rows)
 
 
+def test_whole_licence_files_are_found(spark):
+    """Licence files as works carry them: with a title, a notice and made-up names, or without an appendix."""
+    stored = os.path.join(os.path.dirname(licences.__file__), "licence_texts")
+    texts = {name.removesuffix(".txt"): open(os.path.join(stored, name), encoding="utf-8").read() for name in os.listdir(stored)}
+    mit = next(t for k, t in licences.KNOWN if k == "MIT")
+    bsd = texts["BSD-3-Clause"].split("\n", 2)[2].replace("the University", "Some Company").replace("THE REGENTS", "THE COPYRIGHT HOLDERS")
+    rows = [*texts.items(), ("MIT", "MIT License\n\nCopyright (c) 2020 A Person\n\n" + mit),
+            ("BSD-3-Clause", "BSD 3-Clause License\n\nCopyright (c) 2020, Some Company\n" + bsd),
+            ("Apache-2.0", texts["Apache-2.0"].split("   APPENDIX")[0])]
+    docs = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], "doc_id long, lang string, text string")
+    found = licences.scan_licences(docs, licences.known_digests(spark)).join(docs, "doc_id")
+    assert [r.lang for r in found.where("not whole_licence <=> lang").collect()] == []
+
+
 def test_pieces_agree_with_the_original_library(odd_docs, no_docs, texts):
     model = pieces.read_model()
     original = pieces.PieceEncoder(model).original
