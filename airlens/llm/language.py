@@ -135,9 +135,10 @@ class _WordScores:
         self.model, self.ids = model, {}
         self.scores = np.zeros((0, len(model.languages)), np.float32)
         self.letters = np.zeros(0, np.int64)
+        self.known = np.zeros(0, np.int64)
 
     def of(self, words: list[str]) -> np.ndarray:
-        """Row numbers of the words in scores and letters."""
+        """Row numbers of the words in scores, letters and known, the letters that some language uses."""
         new = set(words).difference(self.ids)
         if len(self.ids) + len(new) > REMEMBERED and self.ids:
             self.__init__(self.model)
@@ -148,20 +149,25 @@ class _WordScores:
             full = np.array([bool(w) for w in plain])
             scores = np.zeros((len(new), len(self.model.languages)), np.float32)
             letters = np.fromiter(map(len, plain), np.int64, len(plain))
+            known = np.zeros(len(new), np.int64)
             if full.any() and self.model.languages:
                 gram, start, code = _grams([w for w in plain if w])
                 sums = np.add.reduceat(self.model.grams[gram], start, axis=0)
-                script = _script_numbers(code[start])
+                scripts = _script_numbers(code)
+                script = scripts[start]
                 allowed = self.model.scripts[script] & (script >= 0)[:, None]
                 some = allowed.any(1)
                 lowest = sums.min(1, keepdims=True) - 10
                 sums = np.where(allowed | ~some[:, None], sums, lowest)
                 # Letters of a script that no known language uses say nothing.
                 scores[full] = np.where(some[:, None], sums - sums.max(1, keepdims=True), 0)
+                used = self.model.scripts.any(1)[scripts] & (scripts >= 0)
+                known[full] = np.where(some, np.add.reduceat(used.astype(np.int64), start), 0)
             base = len(self.ids)
             self.ids.update(zip(new, range(base, base + len(new))))
             self.scores = np.concatenate([self.scores, scores])
             self.letters = np.concatenate([self.letters, letters])
+            self.known = np.concatenate([self.known, known])
         return np.fromiter(map(self.ids.__getitem__, words), np.int64, len(words))
 
 
@@ -205,20 +211,21 @@ def _label_texts(texts: list[str], words: _WordScores, penalty: float):
     ids = words.of([w for s in split for w in s])
     first = np.cumsum(n) - n
     text = np.repeat(np.arange(len(texts)), n)
-    letters = words.letters[ids]
+    letters, known = words.letters[ids], words.known[ids]
     cover = np.zeros((len(texts), max(1, len(languages))))
     if len(ids) and languages:
         stretches = -(-n // STRETCH)
         of = np.repeat(np.arange(len(texts)), stretches)
         part = np.arange(len(of)) - np.repeat(np.cumsum(stretches) - stretches, stretches)
         labels = best_path(words.scores[ids], first[of] + part * STRETCH, np.minimum(STRETCH, n[of] - part * STRETCH), penalty)
-        np.add.at(cover, (text, labels), letters)
+        np.add.at(cover, (text, labels), known)
+        labels[(letters > 0) & (known == 0)] = len(languages)
     else:
         labels = np.zeros(len(ids), np.int16)
-    total = cover.sum(1)
+    total = np.bincount(text, weights=letters, minlength=len(texts))
     top = cover.argmax(1)
-    score = np.where(total > 0, cover[np.arange(len(texts)), top] / np.maximum(total, 1), 0.0)
-    names = [languages[k] if s > 0 else UNDETERMINED for k, s in zip(top, total)]
+    score = cover[np.arange(len(texts)), top] / np.maximum(total, 1)
+    names = [languages[k] if s > 0 else UNDETERMINED for k, s in zip(top, score)]
     change = np.flatnonzero(np.r_[True, (labels[1:] != labels[:-1]) | (text[1:] != text[:-1])]) if len(ids) else np.zeros(0, np.int64)
     spans = (text[change], labels[change], change - first[text[change]], np.diff([*change, len(ids)]) if len(ids) else change)
     return names, score, spans
@@ -228,8 +235,9 @@ def label_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id",
     """key, lang_pred, score and spans of every text.
 
     score is the share of the text's letters that lang_pred covers. spans lists (lang, first_word,
-    n_words) over the text's words between white space. A text that is null, empty or without a letter
-    is `und` with score 0; so is every text when the model knows no language. Equal covers go to the
+    n_words) over the text's words between white space. Words in a script that no known language uses are
+    `und` and covered by no language. A text that is null, empty or without other letters is `und` with
+    score 0; so is every text when the model knows no language. Equal covers go to the
     first language in name order. Repeated rows are labelled each; other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)

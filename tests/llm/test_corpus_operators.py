@@ -192,6 +192,8 @@ def test_languages(spark, odd_docs, no_docs, data_root):
     found = {r.doc_id: r for r in language.label_languages(odd_docs, model).collect()}
     assert all(found[k].lang_pred == "und" and found[k].score == 0 for k in (4, 5, 6, 7, 10, 11))
     assert found[12].lang_pred == "de"
+    assert (found[13].lang_pred, found[13].score, [s.lang for s in found[13].spans]) == ("und", 0, ["und"])
+    assert 13 not in {r.doc_id for r in language.keep_identified(odd_docs, model).collect()}
     assert language.label_languages(no_docs, model).count() == 0
     blank = language.train(no_docs)
     assert {r.lang_pred for r in language.label_languages(odd_docs, blank).collect()} == {"und"}
