@@ -46,8 +46,6 @@ _NUMBERS = np.array([n for _, _, n in _RANGES])
 
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 GRAM_BITS = 16
-# Words labelled together; longer texts are labelled stretch by stretch.
-STRETCH = 512
 # Distinct words whose scores a worker remembers.
 REMEMBERED = 400_000
 
@@ -214,10 +212,7 @@ def _label_texts(texts: list[str], words: _WordScores, penalty: float):
     letters, known = words.letters[ids], words.known[ids]
     cover = np.zeros((len(texts), max(1, len(languages))))
     if len(ids) and languages:
-        stretches = -(-n // STRETCH)
-        of = np.repeat(np.arange(len(texts)), stretches)
-        part = np.arange(len(of)) - np.repeat(np.cumsum(stretches) - stretches, stretches)
-        labels = best_path(words.scores[ids], first[of] + part * STRETCH, np.minimum(STRETCH, n[of] - part * STRETCH), penalty)
+        labels = best_path(words.scores[ids], first[n > 0], n[n > 0], penalty)
         np.add.at(cover, (text, labels), known)
         labels[(letters > 0) & (known == 0)] = len(languages)
     else:

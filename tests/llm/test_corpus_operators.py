@@ -210,6 +210,15 @@ def test_mixed_text_becomes_spans(spark, data_root):
     assert sum(s.n_words for s in spans) == 80
 
 
+def test_last_word_is_labelled_alike_after_any_number_of_words(spark, data_root):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
+    model = language.train(docs)
+    english, french = (docs.where(f"lang = '{k}' and n_chars > 600").orderBy("doc_id").first().text.split()[:64] for k in ("en", "fr"))
+    rows = [(n, " ".join(english * times + [word])) for times in (2, 8) for n, word in enumerate(french)]
+    spans = [[s.lang for s in r.spans] for r in language.label_languages(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), model).collect()]
+    assert spans[:len(french)] == spans[len(french):] and ["en"] in spans
+
+
 def test_text_statistics_match_plain_python(odd_docs, no_docs, texts):
     judged = quality.judge_documents(odd_docs)
     for r in judged.collect():
