@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from airlens.config import DISPLAY_ORDER, WEATHER_VARS
 from airlens.functions.columns import calendar_columns, day_first_text, iso_text, marker_colour, trim_space
+from airlens.session import new_run_dir
+from airlens.sources.tables import write_and_reload
 
 PLACE_TEXT = ("station", "city", "state", "country")
 
@@ -65,15 +67,26 @@ def list_states(rows: DataFrame) -> DataFrame:
     return states.withColumn("position", F.row_number().over(Window.orderBy("state")))
 
 
+def rank_stations(rows: DataFrame) -> DataFrame:
+    """(station, all_position) of every distinct name: its rank in its range of names, after all earlier ranges."""
+    spark = rows.sparkSession
+    names = rows.select("station").distinct().repartitionByRange("station").withColumn("part", F.spark_partition_id())
+    # Stored, so that the ranges stay the same for the ranks and for the counts.
+    names = write_and_reload(spark, names, f"{new_run_dir(spark, 'stations')}/names")
+    counts = names.groupBy("part").agg(F.count("*").alias("n"))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    ranked = names.withColumn("rank", F.row_number().over(Window.partitionBy("part").orderBy("station")))
+    return ranked.join(F.broadcast(before), "part").select("station", (F.col("before") + F.col("rank")).cast("int").alias("all_position"))
+
+
 def list_stations(rows: DataFrame) -> DataFrame:
     """Distinct (state, station) pairs ranked within the state and among all stations."""
-    pairs = rows.select("state", "station").distinct()
-    return pairs.select(
-        "state",
-        "station",
-        F.row_number().over(Window.partitionBy("state").orderBy("station")).alias("position"),
-        F.dense_rank().over(Window.orderBy("station")).alias("all_position"),
+    pairs = rows.select("state", "station").distinct().withColumn(
+        "position", F.row_number().over(Window.partitionBy("state").orderBy("station"))
     )
+    ranks = rank_stations(rows).withColumnRenamed("station", "name")
+    return pairs.join(ranks, F.col("station").eqNullSafe(F.col("name"))).select("state", "station", "position", "all_position")
 
 
 def list_dates(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import io
 
 import pytest
 
-from airlens.operators import clean
+from airlens.operators import clean, explore
 from airlens.plans import jobs
 
 
@@ -53,3 +53,21 @@ def test_jobs_scan_the_raw_history_at_most_once(spark, sf0001, job):
     spark.conf.set("spark.sql.maxMetadataStringLength", "1000")  # whole paths in the plan
     scans = _plan(job(spark, sf0001)).count("aq_readings.parquet")
     assert scans == 1 if job is jobs.latest_per_day else scans <= 1
+
+
+def test_stations_are_ranked_in_ranges_not_in_one_task(spark):
+    names = [None, *(f"S{k * 37 % 101:03d}" for k in range(101))]
+    rows = spark.createDataFrame([(state, name) for name in names for state in ("North", "South", None)], "state string, station string")
+    settings = {"spark.sql.shuffle.partitions": "7", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        listed = explore.list_stations(rows)
+        assert "windowspecdefinition(station#" not in _plan(listed)
+        order = {name: n + 1 for n, name in enumerate([None, *sorted(names[1:])])}
+        got = sorted((r.state or "", r.position, r.all_position, r.station or "") for r in listed.collect())
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert got == sorted((state, n, n, name or "") for state in ("", "North", "South") for name, n in order.items())
