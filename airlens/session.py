@@ -9,9 +9,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "airlens") -> SparkSession:
-    """A session with the settings every job here assumes (UTC wall clock, AQE on)."""
-    return (
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "airlens",
+                  shared: str | None = None) -> SparkSession:
+    """A session with the settings every job here assumes (UTC wall clock, AQE on).
+
+    shared names the folder for stored tables, which every executor must reach. Spark takes this setting only
+    when the session is built.
+    """
+    builder = (
         SparkSession.builder.master(master)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -20,8 +25,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
     )
+    if shared:
+        builder = builder.config("spark.checkpoint.dir", shared)
+    return builder.getOrCreate()
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -43,7 +50,6 @@ def shared_dir(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder")
         path = tempfile.mkdtemp(prefix="airlens-")
-        spark.conf.set("spark.checkpoint.dir", path)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")

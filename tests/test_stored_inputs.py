@@ -15,10 +15,10 @@ from airlens.sources.feed import assign_ingest_seq
 
 def test_a_table_replaced_in_place_gets_a_new_key_and_new_features(spark, sf0001, sf001, tmp_path):
     path = tmp_path / "merged_days.parquet"
-    shutil.copy(f"{sf0001}/merged_days.parquet", path)
+    shutil.copyfile(f"{sf0001}/merged_days.parquet", path)
     first, key = jobs.known_cities(spark, str(tmp_path)).count(), input_key(spark, str(path), TrainingParams())
     assert input_key(spark, str(path), TrainingParams()) == key
-    shutil.copy(f"{sf001}/merged_days.parquet", path)
+    shutil.copyfile(f"{sf001}/merged_days.parquet", path)
     assert input_key(spark, str(path), TrainingParams()) != key
     assert first < jobs.known_cities(spark, str(tmp_path)).count() == jobs.known_cities(spark, sf001).count()
 
