@@ -35,6 +35,9 @@ RECORD_FIELDS: tuple[str, ...] = (
 # Reading columns that hold numbers as text in the feed.
 NUMERIC_FIELDS: tuple[str, ...] = ("latitude", "longitude", "min_value", "max_value", "avg_value")
 
+# Health levels from best to worst.
+LEVELS: tuple[str, ...] = ("Good", "Satisfactory", "Moderate", "Poor", "Very Poor", "Severe")
+
 UNKNOWN_LEVEL = "Unknown"
 UNKNOWN_COLOR = "#ccc"
 TOP_LEVEL = "Severe"

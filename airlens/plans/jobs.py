@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlens.config import AUX_COLUMNS, FEATURES_ORDER, TrainingParams
-from airlens.operators import clean, explore, features, forecast, health, model, profile, scaling, weather
+from airlens.operators import clean, explore, features, forecast, health, levels, model, profile, scaling, weather
 from airlens.sources import csv_io, feed
 from airlens.sources import weather as weather_src
 from airlens.streaming import feed as stream_feed
@@ -119,6 +119,20 @@ def attach_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.attach_advice(classify_health(spark, data_dir), _table(spark, data_dir, "health_advice"))
 
 
+def _city_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return levels.city_levels(_table(spark, data_dir, "merged_days"), _table(spark, data_dir, "health_bands"))
+
+
+def city_band_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city, pollutant and month, the days and the share of days at each health level."""
+    return levels.band_share(_city_levels(spark, data_dir), _table(spark, data_dir, "health_bands"))
+
+
+def pollution_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's unbroken runs of days at Poor or worse, with length and peak."""
+    return levels.pollution_episodes(_city_levels(spark, data_dir))
+
+
 # ---- browsing the merged table ---------------------------------------------------
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -374,6 +388,26 @@ def forecast_mean_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def forecast_level_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On the test dates, which level was forecast where each level came true, beside assuming no change."""
+    predictions = spark.read.parquet(f"{_run(spark, data_dir)}/predictions").where(F.col("split") == "test")
+    return levels.level_confusion(
+        _features(spark, data_dir).features, predictions.drop("split"), _table(spark, data_dir, "health_bands"))
+
+
+def forecast_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every forecast with the range that held nine times in ten on the city's validation days."""
+    errors = spark.read.parquet(f"{_run(spark, data_dir)}/predictions")
+    errors = errors.withColumn("error", F.abs(F.col("prediction") - F.col("label")))
+    return levels.forecast_ranges(_forecasts(spark, data_dir), errors)
+
+
+def city_bulletin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's overall level today and for the next three days, the pollutants responsible and the advice."""
+    return levels.city_bulletin(
+        _forecasts(spark, data_dir), _table(spark, data_dir, "health_bands"), _table(spark, data_dir, "health_advice"))
+
+
 def known_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.known_cities(_latest(_features(spark, data_dir)))
 

@@ -43,7 +43,8 @@ _INCLUDE = re.compile(r"\{\{([a-z_0-9]+)(?::([^}]*))?\}\}")
 
 
 def names() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+    """The queries that have a statement; files that start with _ are only embedded in others."""
+    return sorted(p.stem for p in SQL_DIR.glob("[!_]*.sql"))
 
 
 @cache

@@ -42,7 +42,7 @@ def build_daily_table(spark: SparkSession, raw: DataFrame, out_dir: str) -> Data
 
 
 # Raise this when the cleaning, feature or model code changes what it returns, so that stored results are made anew.
-FEATURE_VERSION = 3
+FEATURE_VERSION = 4
 
 
 class FeatureSet:

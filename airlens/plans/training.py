@@ -6,7 +6,7 @@ A run folder holds:
   scaling/           robust-scaling statistics from training rows
   cities/            ordered city index per trained pollutant
   models/<key>/h<h>  one MLlib GBT model per pollutant and horizon
-  test_predictions/  test-row predictions, for error reports
+  predictions/       predicted changes of validation and test rows, for error reports
   metrics/           model and no-change MAE per pollutant and horizon
   summary/           the training summary, as JSON
   snapshot/          scaled latest features, their predicted changes, city list and station map
@@ -74,10 +74,10 @@ def train_run(spark: SparkSession, fs: FeatureSet, run_dir: str, trained_at: dt.
 
     predictions = []
     for (p, h), m in fitted.items():
-        test = scaled.where((F.col("pollutant_id") == p) & (F.col("split") == "test"))
+        later = scaled.where((F.col("pollutant_id") == p) & F.col("split").isin("validation", "test"))
         predictions.append(
-            model.predict_delta(m, test, lists[p]).select(
-                "pollutant_id", F.lit(h).alias("horizon"), "city", "date", "prediction",
+            model.predict_delta(m, later, lists[p]).select(
+                "pollutant_id", F.lit(h).alias("horizon"), "city", "date", "split", "prediction",
                 F.col(f"target_{h}").alias("label"),
             )
         )
@@ -88,9 +88,9 @@ def train_run(spark: SparkSession, fs: FeatureSet, run_dir: str, trained_at: dt.
             preds = preds.unionByName(p)
     else:
         preds = spark.createDataFrame([], "pollutant_id string, horizon int, city string, date date, "
-                                          "prediction double, label double")
-    preds = write_and_reload(spark, preds, f"{run_dir}/test_predictions")
-    metrics = model.error_table(preds).join(n_train, "pollutant_id", "left").select(
+                                          "split string, prediction double, label double")
+    preds = write_and_reload(spark, preds, f"{run_dir}/predictions")
+    metrics = model.error_table(preds.where(F.col("split") == "test")).join(n_train, "pollutant_id", "left").select(
         "pollutant_id", F.col("horizon").cast("int").alias("horizon"), "n_train", "n_test", "model_mae", "naive_mae"
     )
     metrics = write_and_reload(spark, metrics, f"{run_dir}/metrics")
@@ -206,7 +206,7 @@ def reload_check(spark: SparkSession, run_dir: str) -> DataFrame:
     lists = feature_lists(spark.read.parquet(f"{run_dir}/feature_lists"))
     cities = spark.read.parquet(f"{run_dir}/cities").groupBy("pollutant_id").agg(F.count("*").alias("n_cities"))
     scaled = spark.read.parquet(f"{run_dir}/scaled_rows")
-    stored = spark.read.parquet(f"{run_dir}/test_predictions")
+    stored = spark.read.parquet(f"{run_dir}/predictions").where(F.col("split") == "test")
     models = model.load_models(spark, run_dir, [(p, h) for p in sorted(lists) for h in HORIZONS])
     parts = []
     for p, cols in sorted(lists.items()):
