@@ -16,7 +16,7 @@ from airlens.sources import csv_io, feed
 from airlens.sources import weather as weather_src
 from airlens.streaming import feed as stream_feed
 from airlens.streaming import readings as stream_readings
-from airlens.plans import training
+from airlens.plans import daily_store, training
 from airlens.plans.stages import FeatureSet, build_daily_table, build_feature_set, build_merged_table, input_key
 from airlens.session import new_run_dir, shared_dir, use_utc
 from airlens.sources.tables import read_marked, read_table, stream_source, table_path, write_and_reload
@@ -491,6 +491,16 @@ def ingest_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.ingest_feed_pages(spark, _table(spark, data_dir, "feed_pages"), history, appended)
 
 
+def daily_table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the feed pages, bring a stored daily table up to date, and list the rows it gained or restated."""
+    daily, kept = _stored_daily(spark, data_dir)
+    raw, root = _table(spark, data_dir, "aq_readings"), new_run_dir(spark, "daily_store")
+    daily_store.create_store(daily, kept, raw.agg(F.coalesce(F.max("ingest_seq"), F.lit(0))).first()[0], root)
+    history = [table_path(data_dir, "aq_readings"), f"{root}/history"]
+    feed.ingest_feed_pages(spark, _table(spark, data_dir, "feed_pages"), history, history[1])
+    return daily_store.update_store(spark, feed.read_history(spark, history), root)
+
+
 def stream_ingest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     run = new_run_dir(spark, "stream_ingest")
