@@ -47,11 +47,12 @@ def _plainly_spaced(text: str) -> bool:
 class WordEncoder:
     """Encodes texts to little-endian ids, two bytes each when the vocabulary allows, else four."""
 
-    def __init__(self, vocabulary: str):
-        """vocabulary: the tokenizer's JSON, as text."""
+    def __init__(self, vocabulary: str, spell_out: bool = False):
+        """vocabulary: the tokenizer's JSON, as text. With spell_out, the names of special tokens in a text are spelled
+        out like other text; else they become those tokens, as in the library's own call."""
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker per core already
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = spell_out
         self.model = self.tokenizer.model
         self.letters = _byte_letters()
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
@@ -107,11 +108,11 @@ class WordEncoder:
         return self.tokenizer.decode([token], skip_special_tokens=False)
 
 
-_encoders: dict[str, WordEncoder] = {}
+_encoders: dict[tuple[str, bool], WordEncoder] = {}
 
 
-def encoder(vocabulary: str) -> WordEncoder:
+def encoder(vocabulary: str, spell_out: bool = False) -> WordEncoder:
     """This worker's encoder for a vocabulary; tasks that follow in the same worker find its words again."""
-    if vocabulary not in _encoders:
-        _encoders[vocabulary] = WordEncoder(vocabulary)
-    return _encoders[vocabulary]
+    if (vocabulary, spell_out) not in _encoders:
+        _encoders[vocabulary, spell_out] = WordEncoder(vocabulary, spell_out)
+    return _encoders[vocabulary, spell_out]

@@ -220,7 +220,7 @@ def _label_texts(texts: list[str], words: _WordScores, penalty: float):
     total = np.bincount(text, weights=letters, minlength=len(texts))
     top = cover.argmax(1)
     score = cover[np.arange(len(texts)), top] / np.maximum(total, 1)
-    names = [languages[k] if s > 0 else UNDETERMINED for k, s in zip(top, score)]
+    names = [languages[k] if languages and n > 0 else UNDETERMINED for k, n in zip(top, total)]
     change = np.flatnonzero(np.r_[True, (labels[1:] != labels[:-1]) | (text[1:] != text[:-1])]) if len(ids) else np.zeros(0, np.int64)
     spans = (text[change], labels[change], change - first[text[change]], np.diff([*change, len(ids)]) if len(ids) else change)
     return names, score, spans
@@ -231,8 +231,8 @@ def label_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id",
 
     score is the share of the text's letters that lang_pred covers. spans lists (lang, first_word,
     n_words) over the text's words between white space. Words in a script that no known language uses are
-    `und` and covered by no language. A text that is null, empty or without other letters is `und` with
-    score 0; so is every text when the model knows no language. Equal covers go to the
+    `und` in the spans and covered by no language; a text of such words alone gets a language with score 0. A text that
+    is null, empty or without letters is `und` with score 0; so is every text when the model knows no language. Equal covers go to the
     first language in name order. Repeated rows are labelled each; other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)

@@ -3,7 +3,7 @@
 Documents of one language and source should look alike. Four transformed statistics of each text form
 a vector; per language and source, the minimum covariance determinant (mean and covariance of the most
 concentrated part of the vectors) tells what is usual there, and a document whose Mahalanobis distance
-from it is too large is rejected. Junk cannot shift these estimates the way it shifts a plain mean.
+from it is too large is rejected. The fewer documents a group has, the more its estimates lean on those of its language. Junk cannot shift these estimates the way it shifts a plain mean.
 Everything is DataFrame expressions; nothing runs in Python workers.
 """
 
@@ -25,8 +25,9 @@ CHI2_75 = 5.385
 @dataclass(frozen=True)
 class OutlierRules:
     """min_words and max_repeat_pct are the fixed limits. core: the share of a group that its estimates
-    rest on. steps: concentration steps from each start. min_group: smaller groups are pooled by
-    language, then altogether, and a pool still below it rejects nothing. cutoff: the largest squared
+    rest on. steps: concentration steps from each start. prior: a group's estimates are
+    averaged with its language's, which count like so many documents, a language's with the whole corpus's, and those
+    with a spread `wide` times the least one, so that a handful of documents rejects nothing. cutoff: the largest squared
     distance (chi-square scale, four dimensions; one normal vector in 20,000 lies beyond 25). spread: the
     least standard deviation assumed for each vector element, so that a very uniform group does not reject
     documents for trifles such as one repeated boilerplate line."""
@@ -35,7 +36,8 @@ class OutlierRules:
     max_repeat_pct: int = 50
     core: float = 0.75
     steps: int = 3
-    min_group: int = 100
+    prior: int = 100
+    wide: float = 10.0
     cutoff: float = 25.0
     spread: tuple[float, float, float, float] = (0.1, 0.12, 0.25, 0.25)
 
@@ -109,19 +111,38 @@ def _distance(d: int) -> Column:
     return sum((v * v for v in z[1:]), z[0] * z[0])
 
 
-def _factor(moments: DataFrame, spread: tuple[float, ...]) -> DataFrame:
-    """Mean and Cholesky factor (lower triangle, row by row) from sums, with the least spread added."""
-    d = len(spread)
-    n = F.col("n").cast("double")
-    out = moments.withColumn("m", F.array(*(F.col(f"s{i}") / n for i in range(d))))
-    for i, j in _pairs(d):
-        cov = F.col(f"p{i}{j}") / n - F.col("m")[i] * F.col("m")[j] + (F.lit(spread[i] ** 2) if i == j else 0)
+def _factor(estimates: DataFrame, spread: tuple[float, ...]) -> DataFrame:
+    """Add l, the Cholesky factor of the covariance c with the least spread added, and logdet. Matrices are lower
+    triangles, row by row."""
+    out, d = estimates, len(spread)
+    for n, (i, j) in enumerate(_pairs(d)):
+        cov = F.col("c")[n] + (F.lit(spread[i] ** 2) if i == j else 0)
         for k in range(j):
             cov = cov - F.col(f"l{i}{k}") * F.col(f"l{j}{k}")
         # The floor guards against rounding below zero.
         out = out.withColumn(f"l{i}{j}", F.sqrt(F.greatest(cov, F.lit(1e-9))) if i == j else cov / F.col(f"l{j}{j}"))
     logdet = sum((F.log(f"l{i}{i}") for i in range(1, d)), F.log("l00"))
-    return out.select("pool", "start", "m", F.array(*(f"l{i}{j}" for i, j in _pairs(d))).alias("l"), logdet.alias("logdet"))
+    return out.select(*estimates.columns, F.array(*(f"l{i}{j}" for i, j in _pairs(d))).alias("l"), logdet.alias("logdet"))
+
+
+def _estimates(sums: DataFrame, spread: tuple[float, ...]) -> DataFrame:
+    """Mean, covariance and factor from sums."""
+    n, d = F.col("n").cast("double"), len(spread)
+    out = sums.withColumn("m", F.array(*(F.col(f"s{i}") / n for i in range(d))))
+    out = out.withColumn("c", F.array(*(F.col(f"p{i}{j}") / n - F.col("m")[i] * F.col("m")[j] for i, j in _pairs(d))))
+    return _factor(out.select("pool", "start", "m", "c"), spread)
+
+
+def _lean(own: DataFrame, parents: DataFrame, tree: DataFrame, prior: int, d: int) -> DataFrame:
+    """(pool, m, c): own estimates averaged with the parent's, which count like `prior` documents."""
+    up = parents.select(F.col("pool").alias("parent"), F.col("m").alias("pm"), F.col("c").alias("pc"))
+    w = F.col("n") / (F.col("n") + prior)
+    rows = own.join(tree, "pool").join(up, "parent").withColumn("w", w)
+    apart = [F.col("m")[i] - F.col("pm")[i] for i in range(d)]
+    mean = F.array(*(F.col("pm")[i] + F.col("w") * apart[i] for i in range(d)))
+    cov = F.array(*(F.col("w") * F.col("c")[k] + (1 - F.col("w")) * (F.col("pc")[k] + F.col("w") * apart[i] * apart[j])
+                    for k, (i, j) in enumerate(_pairs(d))))
+    return rows.select("pool", "n", mean.alias("m"), cov.alias("c"))
 
 
 def _moments(d: int) -> list[Column]:
@@ -133,43 +154,47 @@ def _moments(d: int) -> list[Column]:
 def fit_outlier_model(measured: DataFrame, rules: OutlierRules, out_dir: str) -> DataFrame:
     """(lang, source, m, l, scale): the robust estimates for each language and source.
 
-    measured has lang, source and stats. Each pool starts twice, from the vectors nearest its medians
+    measured has lang, source and stats. There is a pool for each language and source, for each language, and for
+    all. Each starts twice, from the vectors nearest its medians
     and from its plain mean and covariance; every step keeps the core share nearest the last estimates
     and estimates again, which never raises the determinant. The start that ends with the lower
-    determinant counts. scale brings the core's distances to those of a normal cloud. Estimates are
-    small tables, one row per pool, written under out_dir between steps.
+    determinant counts. Then smaller pools lean on larger ones. scale brings the core's distances to those of a normal
+    cloud. Estimates are small tables, one row per pool, written under out_dir between steps.
     """
     spark, d = measured.sparkSession, len(rules.spread)
-    sizes = measured.groupBy("lang", "source").agg(F.count("*").alias("n"))
-    by_lang = sizes.where(F.col("n") < rules.min_group).groupBy("lang").agg(F.sum("n").alias("rest"))
-    pools = write_and_reload(spark, sizes.alias("s").join(by_lang.alias("b"), F.expr("s.lang <=> b.lang"), "left").select(
-        "s.lang", "s.source",
-        F.when(F.col("n") >= rules.min_group, F.xxhash64(F.lit(2), F.to_json(F.struct("s.lang", "s.source"))))
-        .when(F.col("rest") >= rules.min_group, F.xxhash64(F.lit(1), F.to_json(F.struct("s.lang"))))
-        .otherwise(0).alias("pool")), f"{out_dir}/pools")
-    same = (F.col("v.lang").eqNullSafe(F.col("p.lang"))) & (F.col("v.source").eqNullSafe(F.col("p.source")))
-    vectors = write_and_reload(
-        spark, measured.select("lang", "source", F.array(*_vector()).alias("x")).alias("v").join(pools.alias("p"), same)
-        .select("pool", "x"), f"{out_dir}/vectors")
+    store = lambda df, name: write_and_reload(spark, df, f"{out_dir}/{name}")
+    group, language = F.xxhash64(F.lit(2), F.to_json(F.struct("lang", "source"))), F.xxhash64(F.lit(1), F.to_json(F.struct("lang")))
+    whole = F.lit(0).cast("long")
+    pools = store(measured.select("lang", "source").distinct().select("lang", "source", group.alias("pool"), language.alias("parent")), "pools")
+    vectors = store(measured.select(F.array(*_vector()).alias("x"), F.explode(F.array(group, language, whole)).alias("pool")), "vectors")
 
     middle = vectors.groupBy("pool").agg(*(F.percentile_approx(F.col("x")[i], 0.5, 1000).alias(f"m{i}") for i in range(d)))
-    flat = [F.lit(s if i == j else 0.0) for i, j in _pairs(d) for s in (rules.spread[i],)]
-    estimate = middle.select("pool", F.lit("median").alias("start"), F.array(*(f"m{i}" for i in range(d))).alias("m"),
-                             F.array(*flat).alias("l"), F.lit(0.0).alias("logdet"))
+    none = F.array(*[F.lit(0.0) for _ in _pairs(d)])
+    medians = _factor(middle.select("pool", F.lit("median").alias("start"), F.array(*(f"m{i}" for i in range(d))).alias("m"), none.alias("c")), rules.spread)
     plain = vectors.groupBy("pool", F.lit("mean").alias("start")).agg(*_moments(d))
-    estimate = write_and_reload(spark, estimate.unionByName(_factor(plain, rules.spread)), f"{out_dir}/start")
+    estimate = store(medians.unionByName(_estimates(plain, rules.spread)), "start")
     for step in range(rules.steps):
         far = vectors.join(estimate, "pool").select("pool", "start", "x", _distance(d).alias("d2"))
-        limit = far.groupBy("pool", "start").agg(F.percentile_approx("d2", rules.core, 1000).alias("limit"))
-        limit = write_and_reload(spark, limit, f"{out_dir}/limit{step}")
+        limit = store(far.groupBy("pool", "start").agg(F.percentile_approx("d2", rules.core, 1000).alias("limit")), f"limit{step}")
         core = far.join(limit, ["pool", "start"]).where("d2 <= limit")
-        estimate = write_and_reload(spark, _factor(core.groupBy("pool", "start").agg(*_moments(d)), rules.spread), f"{out_dir}/step{step}")
-    best = estimate.groupBy("pool").agg(F.min_by(F.struct("m", "l"), F.struct("logdet", "start")).alias("e")).select("pool", "e.*")
-    far = vectors.join(best, "pool").select("pool", _distance(d).alias("d2"))
-    scale = far.groupBy("pool").agg(F.count("*").alias("n"), F.percentile_approx("d2", rules.core, 1000).alias("q"))
-    scale = scale.select("pool", F.when(F.col("n") >= rules.min_group, F.least(F.lit(1.0), CHI2_75 / F.greatest("q", F.lit(1e-9))))
-                         .otherwise(0.0).alias("scale"))
-    return write_and_reload(spark, pools.join(best.join(scale, "pool"), "pool").select("lang", "source", "m", "l", "scale"), f"{out_dir}/model")
+        estimate = store(_estimates(core.groupBy("pool", "start").agg(*_moments(d)), rules.spread), f"step{step}")
+    sizes = vectors.groupBy("pool").agg(F.count("*").alias("n"))
+    best = estimate.groupBy("pool").agg(F.min_by(F.struct("m", "c"), F.struct("logdet", "start")).alias("e"))
+    best = store(best.join(sizes, "pool").select("pool", "n", "e.*"), "best")
+
+    up = lambda child, parent: pools.select(child.alias("pool"), parent.alias("parent")).distinct()
+    wide = F.array(*(F.lit((rules.wide * rules.spread[i]) ** 2 if i == j else 0.0) for i, j in _pairs(d)))
+    top = best.where(F.col("pool") == 0)
+    top = _lean(top, top.withColumn("c", wide), top.select("pool", F.col("pool").alias("parent")), rules.prior, d)
+    languages = _lean(best, top, up(F.col("parent"), whole), rules.prior, d)
+    groups = _lean(best, languages, up(F.col("pool"), F.col("parent")), rules.prior, d)
+    fitted = store(_factor(groups, rules.spread), "fitted")
+    far = vectors.join(fitted, "pool").select("pool", "n", _distance(d).alias("d2"))
+    scale = far.groupBy("pool").agg(F.first("n").alias("n"), F.percentile_approx("d2", rules.core, 1000).alias("q"))
+    # Distances shrink where the core is wider than a normal one, again by as much as the group has a say.
+    own = F.least(F.lit(1.0), CHI2_75 / F.greatest("q", F.lit(1e-9)))
+    scale = scale.select("pool", ((F.col("n") * own + rules.prior) / (F.col("n") + rules.prior)).alias("scale"))
+    return store(pools.join(fitted.join(scale, "pool"), "pool").select("lang", "source", "m", "l", "scale"), "model")
 
 
 def judge_documents(docs: DataFrame, rules: OutlierRules = OutlierRules(), keep_text: bool = False,
