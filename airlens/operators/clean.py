@@ -8,7 +8,7 @@ key map-side before the shuffle, and no task ever holds a whole station.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlens.config import NUMERIC_FIELDS, RECORD_FIELDS
@@ -51,19 +51,25 @@ def dedup_first_arrival(parsed: DataFrame) -> DataFrame:
     )
 
 
-def reading_days(parsed: DataFrame) -> DataFrame:
+def latest_reading(keep: Column) -> Column:
+    """The row that a day keeps: the latest reading, and of equal times the first to arrive."""
+    return F.max_by(keep, F.struct(keep["reading_ts"], -keep["ingest_seq"])).alias("r")
+
+
+def reading_days(parsed: DataFrame, *by: str) -> DataFrame:
     """Per (station, pollutant, UTC day): the day's latest reading as text, and the number of readings.
 
+    Further columns in `by` split the groups.
+
     Ties on time go to the earliest arrival. Readings whose time did not
     parse form groups with a null date, so one pass over the history gives
     both the kept readings and the count of rejected ones.
     """
     keep = ["ingest_seq", "reading_ts", "country", "state", "city", *NUMERIC_FIELDS]
-    rank = F.struct(F.col("reading_ts"), -F.col("ingest_seq"))
     return (
         parsed.withColumn("date", F.to_date("reading_ts"))
-        .groupBy("station", "pollutant_id", "date")
-        .agg(F.max_by(F.struct(*keep), rank).alias("r"), F.count("*").alias("n_readings"))
+        .groupBy("station", "pollutant_id", "date", *by)
+        .agg(latest_reading(F.struct(*keep)), F.count("*").alias("n_readings"))
     )
 
 

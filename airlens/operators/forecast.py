@@ -133,22 +133,25 @@ def resolve_city(requests: DataFrame, station_map: DataFrame, known: DataFrame)
     )
 
 
-def forecast_rows(snapshot: DataFrame, predictions: DataFrame, bands: DataFrame, advice: DataFrame) -> DataFrame:
-    """Level forecasts from predicted changes, rounded half-even to 2 places and banded.
+def level_forecasts(snapshot: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Level forecasts from predicted changes, rounded half-even to 2 places.
 
-    The forecast is today's unrounded value plus the predicted change; the
-    band uses the rounded forecast and nothing clamps it.
+    The forecast is today's unrounded value plus the predicted change; nothing clamps it.
     """
     base = snapshot.select("pollutant_id", "city", "date", "target_t").join(
         predictions.select("pollutant_id", "city", "horizon", "prediction"), ["pollutant_id", "city"]
     )
-    shaped = base.select(
+    return base.select(
         "pollutant_id", "city", "date", F.col("horizon").cast("int").alias("horizon"),
         F.bround("target_t", 2).alias("today_value"),
         F.bround("prediction", 2).alias("delta"),
         F.bround(F.col("target_t") + F.col("prediction"), 2).alias("prediction"),
     )
-    banded = with_advice(classify(shaped, bands, "prediction"), advice)
+
+
+def forecast_rows(snapshot: DataFrame, predictions: DataFrame, bands: DataFrame, advice: DataFrame) -> DataFrame:
+    """Level forecasts with the health band of the rounded forecast, and advice."""
+    banded = with_advice(classify(level_forecasts(snapshot, predictions), bands, "prediction"), advice)
     return banded.select(
         "pollutant_id", "city", "date", "horizon", "today_value", "delta", "prediction",
         "level", "color", "advice", "out_of_range",

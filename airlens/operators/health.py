@@ -86,8 +86,8 @@ def attach_advice(classified: DataFrame, advice: DataFrame) -> DataFrame:
     return with_advice(pairs, advice)
 
 
-def latest_city_health(daily: DataFrame, bands: DataFrame) -> DataFrame:
-    """Each city's latest level of each pollutant, and its health band.
+def city_days(daily: DataFrame) -> DataFrame:
+    """(pollutant_id, city, date, value) of every city day with a value.
 
     Station days are averaged per state first and the state means averaged
     per city name, so a city name shared by two states counts each state once.
@@ -100,9 +100,13 @@ def latest_city_health(daily: DataFrame, bands: DataFrame) -> DataFrame:
         .groupBy("pollutant_id", "city", "state", "date")
         .agg(F.avg("avg_value").alias("state_value"))
     )
-    city_days = state_means.groupBy("pollutant_id", "city", "date").agg(F.avg("state_value").alias("value"))
+    return state_means.groupBy("pollutant_id", "city", "date").agg(F.avg("state_value").alias("value"))
+
+
+def latest_city_health(daily: DataFrame, bands: DataFrame) -> DataFrame:
+    """Each city's latest level of each pollutant, and its health band."""
     latest = (
-        city_days.groupBy("pollutant_id", "city")
+        city_days(daily).groupBy("pollutant_id", "city")
         .agg(F.max_by(F.struct("date", "value"), "date").alias("l"))
         .select("pollutant_id", "city", F.col("l.date").alias("date"), F.col("l.value").alias("value"))
     )

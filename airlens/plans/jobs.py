@@ -16,7 +16,7 @@ from airlens.sources import csv_io, feed
 from airlens.sources import weather as weather_src
 from airlens.streaming import feed as stream_feed
 from airlens.streaming import readings as stream_readings
-from airlens.plans import daily_store, training
+from airlens.plans import backtest, daily_store, training
 from airlens.plans.stages import FeatureSet, build_daily_table, build_feature_set, build_merged_table, input_key
 from airlens.session import new_run_dir, shared_dir, use_utc
 from airlens.sources.tables import read_marked, read_table, stream_source, table_path, write_and_reload
@@ -408,6 +408,12 @@ def city_bulletin(spark: SparkSession, data_dir: str) -> DataFrame:
         _forecasts(spark, data_dir), _table(spark, data_dir, "health_bands"), _table(spark, data_dir, "health_advice"))
 
 
+def backtest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the forecasts that past month ends would have given, against what was measured later."""
+    raw, payloads = _table(spark, data_dir, "aq_readings"), _table(spark, data_dir, "weather_payloads")
+    return backtest.backtest(spark, raw, payloads, _stored_daily(spark, data_dir)[0], new_run_dir(spark, "backtest"))
+
+
 def known_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.known_cities(_latest(_features(spark, data_dir)))
 

@@ -35,6 +35,11 @@ def build_daily_table(spark: SparkSession, raw: DataFrame, out_dir: str) -> Data
         F.coalesce(F.sum("n_readings"), F.lit(0)).alias("n_bad_timestamps")
     )
     write_table(rejects, f"{out_dir}/rejects")
+    return fill_daily_table(spark, days, out_dir)
+
+
+def fill_daily_table(spark: SparkSession, days: DataFrame, out_dir: str) -> DataFrame:
+    """The dense daily table of stored day groups, at out_dir/daily, beside their kept readings."""
     kept = write_and_reload(spark, clean.latest_of_days(days), f"{out_dir}/latest_per_day")
     grid = clean.build_grid(kept, clean.station_dim(kept))
     daily = clean.fill_station_gaps(clean.attach_observations(grid, kept)).select(*clean.DAILY_COLUMNS)

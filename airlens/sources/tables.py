@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TABLES = (
     "aq_readings",
@@ -56,10 +57,11 @@ def write_and_reload(spark: SparkSession, df: DataFrame, path: str, partition_by
 
     This cuts the lineage, so a lost executor recomputes from the file rather
     than from the whole upstream plan. Partition columns come back last;
-    the original column order is restored.
+    the original column order is restored. A partitioned table without rows has
+    no files to tell its schema, so the frame's own is used.
     """
     write_table(df, path, partition_by)
-    return spark.read.parquet(path).select(*df.columns)
+    return spark.read.schema(df.schema).parquet(path).select(*(F.col(f"`{c}`") for c in df.columns))
 
 
 def write_marked(spark: SparkSession, df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
