@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlens.sources.feed import FLAT_COLUMNS, PAGE_KEY, flatten_pages
+from airlens.config import RECORD_FIELDS
+from airlens.sources.feed import FLAT_COLUMNS, distinct_pages, flatten_pages
 
 PAGE_SCHEMA = (
     "offset bigint, collection_time timestamp, records array<struct<country: string, state: string, "
@@ -14,21 +15,26 @@ PAGE_SCHEMA = (
 )
 
 
-def page_records_stream(spark: SparkSession, landing: str, files_per_batch: int = 1,
-                        pattern: str = "*") -> DataFrame:
-    """Records of newly landed page files; a page landed twice is emitted once.
+HISTORY_SCHEMA = (
+    "collection_time timestamp, page_offset bigint, position int, "
+    + ", ".join(f"{c} string" for c in RECORD_FIELDS) + ", collected date, batch bigint"
+)
+
 
-    Page names are kept in the checkpointed state, so a copy that lands in a
-    later micro-batch, or after a restart, is still recognised. The state
-    holds one small key per page, about a thousandth of the records.
+def add_pages(pages: DataFrame, batch: int, history: str) -> None:
+    """Append the records of a batch's pages that the history doesn't hold yet.
+
+    The history is partitioned by collection day and batch. A page that landed before is recognised by looking at the
+    stored rows of its day, however long ago that was, so the stream keeps no page names. A batch that runs again
+    after a stop overwrites its own partitions.
     """
-    pages = (
-        spark.readStream.schema(PAGE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", pattern)
-        .parquet(landing)
-    )
-    return flatten_pages(pages.dropDuplicates(list(PAGE_KEY))).select(*FLAT_COLUMNS)
+    spark, page = pages.sparkSession, ["collection_time", "page_offset"]
+    rows = flatten_pages(distinct_pages(pages)).withColumn("collected", F.to_date("collection_time"))
+    days = [r[0] for r in pages.select(F.to_date("collection_time")).distinct().collect()]
+    stored = spark.read.schema(HISTORY_SCHEMA).parquet(history) if batch else spark.createDataFrame([], HISTORY_SCHEMA)
+    seen = stored.where(F.col("collected").isin(days) & (F.col("batch") < batch)).select(*page).distinct()
+    new = rows.join(seen, page, "left_anti").select(*FLAT_COLUMNS, "collected", F.lit(batch).alias("batch"))
+    new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("collected", "batch").parquet(history)
 
 
 def stream_ingest(spark: SparkSession, landing: str, history: str, checkpoint: str, files_per_batch: int = 1,
@@ -36,18 +42,18 @@ def stream_ingest(spark: SparkSession, landing: str, history: str, checkpoint: s
     """Run the ingest stream over everything landed so far, then stop.
 
     landing is a folder of page files; pattern selects which file names in it
-    are pages. The Parquet sink commits each micro-batch with the checkpoint, so a stop
+    are pages. The checkpoint tells which files a batch holds, so a stop
     at any point and a restart neither duplicates nor loses a record.
     max_batches stops early after that many micro-batches (used to exercise
     restarts).
     """
-    records = page_records_stream(spark, landing, files_per_batch, pattern)
-    writer = (
-        records.writeStream.format("parquet")
-        .option("path", history)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
+    pages = (
+        spark.readStream.schema(PAGE_SCHEMA)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .option("pathGlobFilter", pattern)
+        .parquet(landing)
     )
+    writer = pages.writeStream.foreachBatch(lambda df, n: add_pages(df, n, history)).option("checkpointLocation", checkpoint)
     if max_batches is None:
         writer.trigger(availableNow=True).start().awaitTermination()
         return
@@ -62,5 +68,5 @@ def stream_ingest(spark: SparkSession, landing: str, history: str, checkpoint: s
 
 
 def read_ingested(spark: SparkSession, history: str) -> DataFrame:
-    """The committed rows of the stream's history table."""
-    return spark.read.parquet(history).select(*FLAT_COLUMNS)
+    """The rows of the stream's history table."""
+    return spark.read.schema(HISTORY_SCHEMA).parquet(history).select(*FLAT_COLUMNS)

@@ -5,58 +5,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlens.config import NUMERIC_FIELDS, RECORD_FIELDS
-from airlens.functions.columns import coerce_number, parse_timestamp
+from airlens.config import RECORD_FIELDS
+from airlens.operators.clean import drop_bad_timestamps, latest_per_day, latest_reading
 
 READING_SCHEMA = "ingest_seq bigint, collection_time timestamp, " + ", ".join(f"{c} string" for c in RECORD_FIELDS)
 OUT_COLUMNS = ("station", "pollutant_id", "date", "ingest_seq", "reading_ts", "min_value", "max_value", "avg_value")
+DAYS_SCHEMA = (
+    "station string, pollutant_id string, date date, ingest_seq bigint, reading_ts timestamp, "
+    "min_value double, max_value double, avg_value double, batch bigint"
+)
 
 
-def latest_per_day_stream(readings: DataFrame, delay: str = "1 day") -> DataFrame:
-    """One-day tumbling windows closed by a watermark `delay` behind the latest reading time.
+def keep_latest(readings: DataFrame, batch: int, out: str) -> None:
+    """Store the latest reading of each series and day among a batch's readings.
 
-    Each window keeps the latest reading (then the earliest arrival) as a
-    running max_by, so the state is one row per open (station, pollutant,
-    day). Readings behind the watermark are dropped by Spark; the batch job
-    over the whole history stays the authority for late data.
+    A batch that runs again after a stop overwrites its own partition.
     """
-    parsed = readings.select(
-        "ingest_seq", "station", "pollutant_id", *NUMERIC_FIELDS[2:],
-        parse_timestamp("last_update").alias("reading_ts"),
-    ).where(F.col("reading_ts").isNotNull() & F.col("station").isNotNull() & F.col("pollutant_id").isNotNull())
-    keep = ["ingest_seq", "reading_ts", *NUMERIC_FIELDS[2:]]
-    windows = (
-        parsed.withWatermark("reading_ts", delay)
-        .groupBy(F.window("reading_ts", "1 day"), "station", "pollutant_id")
-        .agg(F.max_by(F.struct(*keep), F.struct(F.col("reading_ts"), -F.col("ingest_seq"))).alias("r"))
-    )
-    return windows.select(
-        "station", "pollutant_id", F.to_date(F.col("window.start")).alias("date"),
-        F.col("r.ingest_seq").alias("ingest_seq"), F.col("r.reading_ts").alias("reading_ts"),
-        *[coerce_number(F.col("r")[c]).alias(c) for c in NUMERIC_FIELDS[2:]],
-    )
+    days = latest_per_day(drop_bad_timestamps(readings)).select(*OUT_COLUMNS, F.lit(batch).alias("batch"))
+    days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(out)
 
 
-def stream_latest_per_day(spark: SparkSession, source: str, out: str, checkpoint: str, delay: str = "1 day",
-                          files_per_batch: int | None = None, pattern: str = "*") -> None:
-    """Run the windowed stream over all readings landed so far into a Parquet table, then stop.
+def stream_latest_per_day(spark: SparkSession, source: str, out: str, checkpoint: str, files_per_batch: int = 100,
+                          pattern: str = "*") -> None:
+    """Reduce all readings landed so far, some files at a time, then stop.
 
-    source is a folder of reading files; pattern selects the file names.
+    source is a folder of reading files; pattern selects the file names. Files are taken in the order in which they
+    landed. Each batch is reduced on its own, so a reading that arrives days late counts as any other, and no state
+    is kept between batches.
     """
-    reader = spark.readStream.schema(READING_SCHEMA).option("pathGlobFilter", pattern)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = latest_per_day_stream(reader.parquet(source), delay)
     (
-        stream.writeStream.format("parquet")
-        .option("path", out)
+        spark.readStream.schema(READING_SCHEMA)
+        .option("pathGlobFilter", pattern)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(source)
+        .writeStream.foreachBatch(lambda df, n: keep_latest(df, n, out))
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
         .awaitTermination()
     )
 
 
-def read_closed_days(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).select(*OUT_COLUMNS)
+def read_closed_days(spark: SparkSession, out: str, delay_days: int = 1) -> DataFrame:
+    """The latest reading of each series on each closed day: one that ended delay_days before the latest reading."""
+    days = spark.read.schema(DAYS_SCHEMA).parquet(out)
+    latest = days.agg(F.max("reading_ts")).scalar()
+    closed = days.where(F.date_add("date", 1 + delay_days) <= latest)
+    return closed.groupBy("station", "pollutant_id", "date").agg(
+        latest_reading(F.struct(*OUT_COLUMNS[3:]))).select(*OUT_COLUMNS[:3], "r.*")

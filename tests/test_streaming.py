@@ -35,6 +35,32 @@ def test_restart_adds_nothing_twice_and_loses_nothing(spark, data_root, tmp_path
     assert got == want
 
 
+def test_a_batch_that_runs_again_adds_nothing(spark, data_root, tmp_path):
+    pages = spark.read.parquet(table_path(os.path.join(data_root, "odd"), "feed_pages"))
+    history = str(tmp_path / "history")
+    first, second = pages.where("offset = 0"), pages
+    for batch, part in ((0, first), (0, first), (1, second), (1, second), (2, first)):
+        stream_feed.add_pages(part, batch, history)
+    assert stream_feed.read_ingested(spark, history).exceptAll(feed.flatten_feed_pages(pages)).count() == 0
+    assert stream_feed.read_ingested(spark, history).count() == feed.flatten_feed_pages(pages).count()
+
+
+def test_many_batches_give_the_days_of_one(spark, data_root, tmp_path):
+    readings = spark.read.parquet(table_path(os.path.join(data_root, "sf0.001"), "aq_readings"))
+    landing, out, checkpoint = (str(tmp_path / name) for name in ("landing", "days", "cp"))
+    for half in (0, 1):
+        # In order of arrival, so that late readings come in later batches than their day's.
+        part = readings.where(f"ingest_seq % 2 = {half}").repartitionByRange(5, "ingest_seq")
+        part.write.mode("append").parquet(landing)
+        stream_readings.stream_latest_per_day(spark, landing, out, checkpoint, files_per_batch=1, pattern="*.parquet")
+    got = stream_readings.read_closed_days(spark, out)
+    batch = clean.latest_per_day(clean.drop_bad_timestamps(readings)).select(*stream_readings.OUT_COLUMNS)
+    top = batch.agg(F.max("reading_ts")).first()[0]
+    want = batch.where(F.date_add("date", 2) <= F.lit(top))
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+    assert os.path.isdir(f"{out}/batch=9")
+
+
 def test_closed_days_equal_the_batch_result(spark, data_root, tmp_path):
     data = os.path.join(data_root, "sf0.001")
     out, checkpoint = str(tmp_path / "days"), str(tmp_path / "cp")
