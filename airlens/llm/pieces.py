@@ -24,6 +24,8 @@ from airlens.llm.batches import text_slices, texts_of
 from airlens.sources.tables import read_table
 
 MARKER = "▁"
+# What an unknown piece decodes to.
+UNKNOWN = " \u2047 "
 # Distinct words whose ids a worker remembers.
 REMEMBERED = 500_000
 
@@ -116,15 +118,16 @@ def build_tokenizer(model: PieceModel) -> Tokenizer:
         steps.append(normalizers.Prepend(MARKER))
     tokenizer.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", MARKER)])
     tokenizer.decoder = decoders.Sequence([
-        decoders.Replace(MARKER, " "), decoders.ByteFallback(), decoders.Fuse(), *([decoders.Strip(" ", 1, 0)] if model.dummy_prefix else [])])
+        decoders.Replace(MARKER, " "), decoders.Replace(model.pieces[unknown], UNKNOWN), decoders.ByteFallback(), decoders.Fuse(), *([decoders.Strip(" ", 1, 0)] if model.dummy_prefix else [])])
     return tokenizer
 
 
 class PieceEncoder:
     """Encodes and decodes batches of texts.
 
-    Where no piece crosses the start of a word, as is usual, a text's ids are those of its words: each
-    distinct word is then encoded once, and compared with the sentencepiece library's ids.
+    In a model that merges pairs, and where no piece crosses the start of a word, a text's ids are those of its words:
+    each distinct word is then encoded once, and compared with the sentencepiece library's ids. A unigram model weighs
+    whole texts, whose sums can tie or round otherwise than a word's, so it encodes and compares them whole.
     """
 
     def __init__(self, data: bytes, threads: int = 1):
@@ -136,7 +139,7 @@ class PieceEncoder:
         self.original = sentencepiece.SentencePieceProcessor(model_proto=data)
         self.threads = threads
         crossing = any(MARKER in p.lstrip(MARKER) for p in model.pieces)
-        self.by_word = model.dummy_prefix and not (crossing or model.charsmap or model.squeeze_spaces)
+        self.by_word = model.bpe and model.dummy_prefix and not (crossing or model.charsmap or model.squeeze_spaces)
         self.known: dict[str, tuple[bytes, bool]] = {}
 
     def _both(self, texts: list[str]) -> list[tuple[bytes, bool]]:
