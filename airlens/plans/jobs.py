@@ -567,17 +567,16 @@ def reload_merged_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_data_stages(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = _table(spark, data_dir, "aq_readings")
-    parsed = clean.drop_bad_timestamps(raw)
-    # Later stages start from stored copies, so the raw history is read once
-    # per raw-level profile rather than once per downstream stage.
+    # Every stage starts from stored copies, so the raw history is read once.
     run = new_run_dir(spark, "profile")
-    kept = write_and_reload(spark, clean.latest_per_day(parsed), f"{run}/latest_per_day")
+    days = write_and_reload(spark, profile.profiled_days(_table(spark, data_dir, "aq_readings")), f"{run}/days")
+    latest = days.groupBy("station", "pollutant_id", "date").agg(clean.latest_reading(F.col("r")))
+    kept = write_and_reload(spark, clean.latest_of_days(latest), f"{run}/latest_per_day")
     grid = write_and_reload(
         spark, clean.attach_observations(clean.build_grid(kept, clean.station_dim(kept)), kept), f"{run}/grid"
     )
     filled = clean.fill_station_gaps(grid)
-    return profile.profile_data_stages(raw, parsed, kept, grid, filled)
+    return profile.profile_data_stages(days, kept, grid, filled)
 
 
 def station_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:

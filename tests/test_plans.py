@@ -47,7 +47,7 @@ def test_fill_chain_shuffles_the_grid_once_and_runs_no_python(spark):
 
 @pytest.mark.parametrize("job", [
     jobs.latest_per_day, jobs.build_grid, jobs.attach_observations, jobs.fill_forward_backward, jobs.fill_weather,
-    jobs.station_data_quality, jobs.station_outages,
+    jobs.station_data_quality, jobs.station_outages, jobs.profile_data_stages,
 ])
 def test_jobs_scan_the_raw_history_at_most_once(spark, sf0001, job):
     spark.conf.set("spark.sql.maxMetadataStringLength", "1000")  # whole paths in the plan
