@@ -81,6 +81,7 @@ class TrainingParams:
     validation_fraction: float = 0.15
     max_trees: int = 200
     max_depth: int = 4
+    min_leaf_share: float = 0.0
     learning_rate: float = 0.05
     subsample: float = 0.8
     seed: int = 42

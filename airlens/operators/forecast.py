@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlens.config import AUX_COLUMNS, HORIZONS
@@ -197,6 +197,22 @@ def answer_requests(normalized: DataFrame, resolved: DataFrame, forecasts: DataF
     return joined.select(*ANSWER_COLUMNS)
 
 
+def suggest_similar_cities(normalized: DataFrame, resolved: DataFrame, cities: DataFrame, k: int = 20) -> DataFrame:
+    """The k cities with the most similar names for each request whose name matched none.
+
+    distance counts the characters to insert, delete or replace, ignoring case; equal distances are ranked by name.
+    Only cities that can be forecast for the request's pollutant are suggested. A name that many requests share is
+    compared once.
+    """
+    missed = normalized.where("name <> ''").join(resolved.where("city IS NOT NULL"), "request_id", "left_anti")
+    asked = missed.select("name", "pollutant").distinct()
+    offered = cities.select(F.col("pollutant_id").alias("pollutant"), "city")
+    distance = F.levenshtein(F.lower("name"), F.lower("city"))
+    order = Window.partitionBy("name", "pollutant").orderBy("distance", "city")
+    ranked = asked.join(offered, "pollutant").withColumn("distance", distance).withColumn("position", F.row_number().over(order))
+    return missed.join(ranked.where(F.col("position") <= k), ["name", "pollutant"]).select("request_id", "position", "city", "distance")
+
+
 def compare_naive_baseline(answers: DataFrame) -> DataFrame:
     """Each answered forecast beside the no-change forecast."""
     ok = answers.where(F.col("status") == "ok")

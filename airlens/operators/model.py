@@ -51,10 +51,12 @@ def fit_delta_model(train: DataFrame, feature_list: Sequence[str], horizon: int,
     rows = assemble(train, feature_list).select(
         VECTOR, F.col(f"target_{horizon}").alias("label"), holdout_flag(train, params).alias(HOLDOUT)
     )
+    # A leaf holds a share of the rows, so that the limit means the same for few and many cities.
+    least_leaf = max(1, int(params.min_leaf_share * train.count())) if params.min_leaf_share else 1
     return GBTRegressor(
         featuresCol=VECTOR, labelCol="label", validationIndicatorCol=HOLDOUT, maxIter=params.max_trees,
         stepSize=params.learning_rate, subsamplingRate=params.subsample, maxDepth=params.max_depth,
-        maxBins=params.max_bins, validationTol=params.validation_tol, checkpointInterval=CHECKPOINT_EVERY,
+        minInstancesPerNode=least_leaf, maxBins=params.max_bins, validationTol=params.validation_tol, checkpointInterval=CHECKPOINT_EVERY,
         seed=params.seed + horizon,
     ).fit(rows)
 

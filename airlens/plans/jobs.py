@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlens.config import AUX_COLUMNS, FEATURES_ORDER, TrainingParams
-from airlens.operators import clean, explore, features, forecast, health, levels, model, profile, scaling, weather
+from airlens.operators import clean, explore, features, forecast, health, levels, model, nearby, profile, scaling, weather
 from airlens.sources import csv_io, feed
 from airlens.sources import weather as weather_src
 from airlens.streaming import feed as stream_feed
@@ -104,6 +104,13 @@ def _stored_daily(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     return daily, spark.read.parquet(f"{path}/latest_per_day")
 
 
+def estimate_unmeasured(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily estimates of the pollutants that a station never measures, from stations within 50 km."""
+    daily, kept = _stored_daily(spark, data_dir)
+    near = _stored(spark, nearby.near_stations(clean.station_dim(kept), 50.0), "near_stations")
+    return nearby.estimate_unmeasured(daily, near)
+
+
 # ---- health ------------------------------------------------------------------
 
 def latest_city_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -327,6 +334,11 @@ def train_delta_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{_run(spark, data_dir)}/metrics")
 
 
+def tune_delta_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the models with smaller and larger trees on the validation dates, and of the best on the test dates."""
+    return training.tune_run(spark, _run(spark, data_dir), new_run_dir(spark, "tuned"))
+
+
 def evaluate_delta_models(spark: SparkSession, data_dir: str) -> DataFrame:
     metrics = train_delta_models(spark, data_dir)
     return metrics.select("pollutant_id", "horizon", "n_test", F.col("model_mae").alias("mae"))
@@ -433,6 +445,12 @@ def resolve_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.resolve_city(normalize_request_keys(spark, data_dir), stations, cities)
 
 
+def suggest_similar_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each request that names no known place, the forecastable cities with the most similar names."""
+    cities = _stored(spark, _latest(_features(spark, data_dir)).select("pollutant_id", "city"), "latest_cities")
+    return forecast.suggest_similar_cities(normalize_request_keys(spark, data_dir), resolve_city(spark, data_dir), cities)
+
+
 def answer_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.answer_requests(
         normalize_request_keys(spark, data_dir), resolve_city(spark, data_dir),

@@ -17,9 +17,10 @@ score features scaled for old ones.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airlens.config import FEATURES_ORDER, HORIZONS, TrainingParams
@@ -100,6 +101,46 @@ def train_run(spark: SparkSession, fs: FeatureSet, run_dir: str, trained_at: dt.
     return metrics
 
 
+# How large trees may grow, beside the run's own setting.
+TREE_SIZES = {"small_trees": {"max_depth": 2}, "wide_leaves": {"min_leaf_share": 0.02}}
+
+
+def tune_run(spark: SparkSession, run_dir: str, out_dir: str, params: TrainingParams = TrainingParams()) -> DataFrame:
+    """(pollutant_id, horizon, setting, n_validation, validation_mae, naive_mae, chosen, test_mae) of a run's models.
+
+    Every model is fitted again with other limits on its trees. The setting with the smallest error on the validation
+    dates is chosen, and only then measured on the test dates. The chosen models are saved under out_dir, laid out as
+    in a run, with the settings beside them.
+    """
+    lists = feature_lists(spark.read.parquet(f"{run_dir}/feature_lists"))
+    scaled = spark.read.parquet(f"{run_dir}/scaled_rows").persist()
+    train = {p: scaled.where((F.col("pollutant_id") == p) & (F.col("split") == "train")) for p in lists}
+    models = {"default": model.load_models(spark, run_dir, [(p, h) for p in sorted(lists) for h in HORIZONS])}
+    for name, limits in TREE_SIZES.items():
+        models[name] = model.fit_all(train, lists, replace(params, **limits))
+    errors = spark.read.parquet(f"{run_dir}/predictions").withColumn("setting", F.lit("default"))
+    for name in TREE_SIZES:
+        for (p, h), fitted in models[name].items():
+            later = scaled.where((F.col("pollutant_id") == p) & F.col("split").isin("validation", "test"))
+            errors = errors.unionByName(model.predict_delta(fitted, later, lists[p]).select(
+                "pollutant_id", F.lit(h).alias("horizon"), "city", "date", "split", "prediction", F.col(f"target_{h}").alias("label"),
+                F.lit(name).alias("setting")))
+    on = lambda split, value: F.avg(F.when(F.col("split") == split, F.abs(value)))
+    change = F.col("prediction") - F.col("label")
+    table = errors.groupBy("pollutant_id", "horizon", "setting").agg(
+        F.count_if(F.col("split") == "validation").alias("n_validation"), on("validation", change).alias("validation_mae"),
+        on("validation", F.col("label")).alias("naive_mae"), on("test", change).alias("test_mae"))
+    rank = F.row_number().over(Window.partitionBy("pollutant_id", "horizon").orderBy(F.col("validation_mae").asc_nulls_last(), "setting"))
+    table = table.withColumn("chosen", rank == 1).withColumn("test_mae", F.when(F.col("chosen"), F.col("test_mae")))
+    table = write_and_reload(spark, table.select(
+        "pollutant_id", F.col("horizon").cast("int").alias("horizon"), "setting", "n_validation", "validation_mae", "naive_mae", "chosen", "test_mae"),
+        f"{out_dir}/settings")
+    for r in table.where("chosen").collect():  # one row a model
+        models[r["setting"]][r["pollutant_id"], r["horizon"]].write().overwrite().save(model.model_path(out_dir, r["pollutant_id"], r["horizon"]))
+    scaled.unpersist()
+    return table
+
+
 def training_summary(gates: DataFrame, selected: DataFrame, metrics: DataFrame, trained_at: dt.datetime) -> DataFrame:
     """Per trained pollutant and horizon: cities and days before dropping rows, features, test MAE."""
     n_features = selected.groupBy("pollutant_id").agg(F.count("*").cast("int").alias("features"))
