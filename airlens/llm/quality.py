@@ -185,9 +185,10 @@ def fit_outlier_model(measured: DataFrame, rules: OutlierRules, out_dir: str) ->
     up = lambda child, parent: pools.select(child.alias("pool"), parent.alias("parent")).distinct()
     wide = F.array(*(F.lit((rules.wide * rules.spread[i]) ** 2 if i == j else 0.0) for i, j in _pairs(d)))
     top = best.where(F.col("pool") == 0)
-    top = _lean(top, top.withColumn("c", wide), top.select("pool", F.col("pool").alias("parent")), rules.prior, d)
-    languages = _lean(best, top, up(F.col("parent"), whole), rules.prior, d)
-    groups = _lean(best, languages, up(F.col("pool"), F.col("parent")), rules.prior, d)
+    # Stored step by step: each formula holds the one before it several times over.
+    top = store(_lean(top, top.withColumn("c", wide), top.select("pool", F.col("pool").alias("parent")), rules.prior, d), "whole")
+    languages = store(_lean(best, top, up(F.col("parent"), whole), rules.prior, d), "languages")
+    groups = store(_lean(best, languages, up(F.col("pool"), F.col("parent")), rules.prior, d), "groups")
     fitted = store(_factor(groups, rules.spread), "fitted")
     far = vectors.join(fitted, "pool").select("pool", "n", _distance(d).alias("d2"))
     scale = far.groupBy("pool").agg(F.first("n").alias("n"), F.percentile_approx("d2", rules.core, 1000).alias("q"))
