@@ -42,12 +42,12 @@ def feature_lists(selected: DataFrame) -> dict[str, list[str]]:
     return lists
 
 
-def train_run(spark: SparkSession, fs: FeatureSet, run_dir: str, trained_at: dt.datetime,
-              params: TrainingParams = TrainingParams(), fitted_out: dict | None = None) -> DataFrame:
-    """Fit, save and evaluate every (pollutant, horizon) model of one run; returns the metrics.
+def fit_run(spark: SparkSession, fs: FeatureSet, run_dir: str, params: TrainingParams = TrainingParams(),
+            save: bool = True) -> tuple[dict, dict[str, list[str]], DataFrame]:
+    """Fit every (pollutant, horizon) model of one run.
 
-    fitted_out, when given, receives the fitted models keyed by (pollutant, horizon), so
-    publishing right after training can score with them instead of reading them back.
+    Returns the models by (pollutant, horizon), the ordered inputs by pollutant, and the scaled rows of every split.
+    The models themselves are stored only if save is set; gates, inputs, scaling and rows always are.
     """
     gates = write_and_reload(spark, fs.gates, f"{run_dir}/gates")
     trained = trained_pollutants(gates)
@@ -55,21 +55,33 @@ def train_run(spark: SparkSession, fs: FeatureSet, run_dir: str, trained_at: dt.
         spark, fs.selected.join(trained, "pollutant_id", "left_semi"), f"{run_dir}/feature_lists"
     )
     lists = feature_lists(selected)
-    write_table(fs.index.join(trained, "pollutant_id", "left_semi"), f"{run_dir}/cities")
 
     rows = fs.tagged.join(trained, "pollutant_id", "left_semi")
     train = rows.where(F.col("split") == "train")
     stats = write_and_reload(
         spark, scaling.robust_scale(train, selected, FEATURES_ORDER, params.exact_quantiles), f"{run_dir}/scaling"
     )
+    # Boosting runs many short jobs over a pollutant's rows, so these are stored in as few files as their size
+    # allows, and each fit reads only its own pollutant's.
     scaled = write_and_reload(
-        spark, scaling.apply_scaling(rows, stats, FEATURES_ORDER), f"{run_dir}/scaled_rows", ("pollutant_id",)
-    ).persist()
-    train_by_pollutant = {p: scaled.where((F.col("pollutant_id") == p) & (F.col("split") == "train")) for p in lists}
-    fitted = model.fit_all(
-        train_by_pollutant, lists, params,
-        on_fitted=lambda p, h, m: m.write().overwrite().save(model.model_path(run_dir, p, h)),
+        spark, scaling.apply_scaling(rows, stats, FEATURES_ORDER).hint("rebalance", "pollutant_id"),
+        f"{run_dir}/scaled_rows", ("pollutant_id",)
     )
+    train_by_pollutant = {p: scaled.where((F.col("pollutant_id") == p) & (F.col("split") == "train")) for p in lists}
+    keep = lambda p, h, m: m.write().overwrite().save(model.model_path(run_dir, p, h))
+    return model.fit_all(train_by_pollutant, lists, params, on_fitted=keep if save else None), lists, scaled
+
+
+def train_run(spark: SparkSession, fs: FeatureSet, run_dir: str, trained_at: dt.datetime,
+              params: TrainingParams = TrainingParams(), fitted_out: dict | None = None) -> DataFrame:
+    """Fit, save and evaluate every (pollutant, horizon) model of one run; returns the metrics.
+
+    fitted_out, when given, receives the fitted models keyed by (pollutant, horizon), so
+    publishing right after training can score with them instead of reading them back.
+    """
+    fitted, lists, scaled = fit_run(spark, fs, run_dir, params)
+    gates, selected = (spark.read.parquet(f"{run_dir}/{name}") for name in ("gates", "feature_lists"))
+    write_table(fs.index.join(trained_pollutants(gates), "pollutant_id", "left_semi"), f"{run_dir}/cities")
     if fitted_out is not None:
         fitted_out.update(fitted)
 
@@ -97,7 +109,6 @@ def train_run(spark: SparkSession, fs: FeatureSet, run_dir: str, trained_at: dt.
     metrics = write_and_reload(spark, metrics, f"{run_dir}/metrics")
     summary = training_summary(gates, selected, metrics, trained_at)
     summary.write.mode("overwrite").json(f"{run_dir}/summary")
-    scaled.unpersist()
     return metrics
 
 
@@ -113,7 +124,7 @@ def tune_run(spark: SparkSession, run_dir: str, out_dir: str, params: TrainingPa
     in a run, with the settings beside them.
     """
     lists = feature_lists(spark.read.parquet(f"{run_dir}/feature_lists"))
-    scaled = spark.read.parquet(f"{run_dir}/scaled_rows").persist()
+    scaled = spark.read.parquet(f"{run_dir}/scaled_rows")
     train = {p: scaled.where((F.col("pollutant_id") == p) & (F.col("split") == "train")) for p in lists}
     models = {"default": model.load_models(spark, run_dir, [(p, h) for p in sorted(lists) for h in HORIZONS])}
     for name, limits in TREE_SIZES.items():
@@ -137,7 +148,6 @@ def tune_run(spark: SparkSession, run_dir: str, out_dir: str, params: TrainingPa
         f"{out_dir}/settings")
     for r in table.where("chosen").collect():  # one row a model
         models[r["setting"]][r["pollutant_id"], r["horizon"]].write().overwrite().save(model.model_path(out_dir, r["pollutant_id"], r["horizon"]))
-    scaled.unpersist()
     return table
 
 
@@ -160,17 +170,22 @@ def training_summary(gates: DataFrame, selected: DataFrame, metrics: DataFrame,
     )
 
 
-def publish_snapshot(spark: SparkSession, fs: FeatureSet, run_dir: str, fitted: dict | None = None) -> DataFrame:
-    """Write what forecasting needs next to the run's models, and reload the city list."""
-    gates = spark.read.parquet(f"{run_dir}/gates")
-    trained = trained_pollutants(gates)
+def score_latest(spark: SparkSession, fs: FeatureSet, run_dir: str, fitted: dict | None = None) -> DataFrame:
+    """Store each city's latest features, scaled for the run's models, and the changes these predict; returns the features."""
+    trained = trained_pollutants(spark.read.parquet(f"{run_dir}/gates"))
     latest = write_and_reload(
         spark, forecast.latest_features(fs.features, fs.flags, trained), f"{run_dir}/snapshot/latest"
     )
     stats = spark.read.parquet(f"{run_dir}/scaling")
     write_table(scaling.apply_scaling(latest, stats, FEATURES_ORDER), f"{run_dir}/snapshot/scaled")
-    write_table(forecast.station_city_map(fs.merged), f"{run_dir}/snapshot/station_map")
     write_table(predict_snapshot(spark, run_dir, fitted), f"{run_dir}/snapshot/predictions")
+    return latest
+
+
+def publish_snapshot(spark: SparkSession, fs: FeatureSet, run_dir: str, fitted: dict | None = None) -> DataFrame:
+    """Write what forecasting needs next to the run's models, and reload the city list."""
+    latest = score_latest(spark, fs, run_dir, fitted)
+    write_table(forecast.station_city_map(fs.merged), f"{run_dir}/snapshot/station_map")
     return write_and_reload(spark, forecast.city_list(latest, fs.locations), f"{run_dir}/snapshot/cities")
 
 
