@@ -14,6 +14,7 @@ from airlens.config import AUX_COLUMNS, FEATURES_ORDER, TrainingParams
 from airlens.operators import clean, explore, features, forecast, health, levels, model, nearby, profile, scaling, weather
 from airlens.sources import csv_io, feed
 from airlens.sources import weather as weather_src
+from airlens.streaming import alerts as stream_alerts
 from airlens.streaming import feed as stream_feed
 from airlens.streaming import readings as stream_readings
 from airlens.plans import backtest, daily_store, training
@@ -541,6 +542,16 @@ def stream_latest_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_readings.read_closed_days(spark, f"{run}/days")
 
 
+def stream_health_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the reading history and list the readings by which a station's air became Poor or worse, or worsened further."""
+    use_utc(spark)
+    run = new_run_dir(spark, "stream_alerts")
+    source, pattern = stream_source(spark, data_dir, "aq_readings")
+    stream_alerts.stream_health_alerts(
+        spark, source, _table(spark, data_dir, "health_bands"), run, f"{run}/checkpoint", pattern=pattern)
+    return stream_alerts.read_alerts(spark, run)
+
+
 # ---- weather and the merged table -----------------------------------------------------
 
 def load_weather_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
