@@ -71,12 +71,15 @@ def write_shards(docs: DataFrame, folder: str, limit: int, key: str = "doc_id",
     names = spark.sparkContext.broadcast(np.array(
         ["b" + format(a >> (BITS - d), f"0{d}b") if d else "b" for a, d in zip(found["low"].tolist(), found["depth"].tolist())], dtype=object))
 
-    @F.pandas_udf("string")
-    def shard_of(h: pd.Series) -> pd.Series:
-        return pd.Series(names.value[np.searchsorted(low.value, h.to_numpy(), side="right") - 1])
+    @F.pandas_udf("number int, name string")
+    def shard_of(h: pd.Series) -> pd.DataFrame:
+        number = np.searchsorted(low.value, h.to_numpy(), side="right") - 1
+        return pd.DataFrame({"number": number, "name": names.value[number]})
 
+    # Every shard is written by a task of its own, which bounds the task by the limit.
     placed = docs.withColumn(shard, shard_of(_hash(key)))
-    placed.repartition(max(1, len(found)), shard).write.partitionBy(shard).parquet(folder)
+    placed = placed.repartitionById(max(1, len(found)), F.col(f"`{shard}`.number")).withColumn(shard, F.col(f"`{shard}`.name"))
+    placed.write.partitionBy(shard).parquet(folder)
     schema = StructType([*docs.schema.fields, StructField(shard, StringType())])
     return spark.read.schema(schema).parquet(folder)
 
