@@ -14,7 +14,7 @@ import json
 import re
 import uuid
 import zlib
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from urllib.parse import urlsplit
 
@@ -158,8 +158,8 @@ def index_captures(captures: DataFrame, folder: str) -> None:
 def find_captures(urls: DataFrame, folder: str, url: str = "url") -> DataFrame:
     """(surt, page_id, uri, offset, length) of every capture of the URLs, each capture once.
 
-    Only the table of index files reaches the driver, one row per file; each task reads the directories
-    and blocks that its sorted keys need.
+    Only the table of index files reaches the driver, one row per file. Each file is searched by a task of its own
+    for the keys that it may hold, so the captures of a URL that fills many files are found by many tasks.
     """
     spark = urls.sparkSession
     parts = sorted((r["first"], r["uri"]) for r in spark.read.parquet(f"{folder}/parts").collect())
@@ -167,35 +167,32 @@ def find_captures(urls: DataFrame, folder: str, url: str = "url") -> DataFrame:
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_pydict({"surt": pa.array(sorted({reversed_host_key(u) for u in batch.column("url").to_pylist()}), pa.string())})
+            wanted = sorted({reversed_host_key(u) for u in batch.column("url").to_pylist()})
+            # A key may begin in the last file that starts before it, and goes on while files start with it.
+            pairs = [(key, p) for key in wanted for p in range(max(0, bisect_left(firsts, key) - 1), bisect_right(firsts, key))]
+            yield pa.RecordBatch.from_pydict({"surt": pa.array([k for k, _ in pairs], pa.string()), "part": pa.array([p for _, p in pairs], pa.int32())})
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, source, directory, heads, block, lines = None, None, [], [], None, []
         for batch in batches:
             found = []
-            for key in batch.column("surt").to_pylist():
-                # The key may begin in the last file and the last block that start before it.
-                p = max(0, bisect_left(firsts, key) - 1)
-                while p < len(parts) and firsts[p] <= key:
-                    if p != part:
-                        store, path = locate(parts[p][1])
-                        source = store.open_input_file(path)
-                        with store.open_input_file(f"{path}.dir") as f:
-                            directory = json.loads(f.read())
-                        part, heads, block = p, [d[0] for d in directory], None
-                    b = max(0, bisect_left(heads, key) - 1)
-                    while b < len(heads) and heads[b] <= key:
-                        if b != block:
-                            _, offset, length = directory[b]
-                            source.seek(offset)
-                            lines = [json.loads(x) for x in zlib.decompress(source.read(length)).split(b"\n")]
-                            block = b
-                        found.extend(x for x in lines if x[0] == key)
-                        if len(found) >= 10_000:
-                            yield captures(found)
-                            found = []
-                        b += 1
-                    p += 1
+            for key, p in zip(batch.column("surt").to_pylist(), batch.column("part").to_pylist()):
+                if p != part:
+                    store, path = locate(parts[p][1])
+                    source = store.open_input_file(path)
+                    with store.open_input_file(f"{path}.dir") as f:
+                        directory = json.loads(f.read())
+                    part, heads, block = p, [d[0] for d in directory], None
+                for b in range(max(0, bisect_left(heads, key) - 1), bisect_right(heads, key)):
+                    if b != block:
+                        _, offset, length = directory[b]
+                        source.seek(offset)
+                        lines = [json.loads(x) for x in zlib.decompress(source.read(length)).split(b"\n")]
+                        block = b
+                    found.extend(x for x in lines if x[0] == key)
+                    if len(found) >= 10_000:
+                        yield captures(found)
+                        found = []
             yield captures(found)
 
     def captures(found: list) -> pa.RecordBatch:
@@ -203,8 +200,8 @@ def find_captures(urls: DataFrame, folder: str, url: str = "url") -> DataFrame:
         kinds = (pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64())
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["surt", "page_id", "uri", "offset", "length"])
 
-    wanted = urls.select(F.col(url).alias("url")).mapInArrow(keys, "surt string").distinct()
-    return wanted.repartitionByRange("surt").sortWithinPartitions("surt").mapInArrow(search, CAPTURE)
+    wanted = urls.select(F.col(url).alias("url")).mapInArrow(keys, "surt string, part int").distinct()
+    return wanted.repartitionById(max(1, len(parts)), "part").sortWithinPartitions("surt").mapInArrow(search, CAPTURE)
 
 
 def read_captures(captures: DataFrame) -> DataFrame:
