@@ -1,6 +1,7 @@
 import datetime as dt
 
-from airlens.operators.series import fill_forward_backward, fill_neighbour_mean, interpolate_linear
+from airlens.operators import clean
+from airlens.operators.series import attach_by_date, fill_forward_backward, fill_neighbour_mean, interpolate_linear
 
 GAPPY = [None, 10.0, None, 30.0, None, None, 60.0, None]
 
@@ -49,3 +50,32 @@ def test_fill_does_not_depend_on_partitioning(spark):
     a = sorted(map(tuple, interpolate_linear(df.repartition(1), ["v"], ["k"]).collect()))
     b = sorted(map(tuple, interpolate_linear(df.repartition(7), ["v"], ["k"]).collect()))
     assert a == b
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_each_series_is_sorted_once(spark):
+    df = spark.createDataFrame([("a", 1, 1.0), ("a", 2, None), ("a", 3, 3.0)], "k string, date int, v double")
+    for filled in (interpolate_linear(df, ["v"], ["k"]), fill_forward_backward(fill_neighbour_mean(df, ["v"], ["k"]), ["v"], ["k"])):
+        assert _plan(filled).count("Sort [") == 1
+
+
+def test_attached_rows_match_on_series_and_date(spark):
+    cells = spark.createDataFrame([("a", 1, "x"), ("a", 1, "y"), ("a", 2, "x"), ("b", 1, "x")], "k string, date int, n string")
+    rows = spark.createDataFrame([("a", 1, 5.0), ("a", 3, 7.0), ("b", 1, None)], "k string, date int, v double")
+    out = attach_by_date(cells, rows, ["v"], ["k"])
+    assert sorted((r.k, r.date, r.n, r.v) for r in out.collect()) == [("a", 1, "x", 5.0), ("a", 1, "y", 5.0), ("a", 2, "x", None), ("b", 1, "x", None)]
+
+
+def test_days_are_listed_after_series_are_dealt_out(spark):
+    readings = spark.createDataFrame(
+        [("s", "CO", f"2026-01-{d:02d}", 1.0, 2.0, 3.0) for d in (1, 4)],
+        "station string, pollutant_id string, date string, min_value double, max_value double, avg_value double",
+    ).selectExpr("station", "pollutant_id", "to_date(date) date", "min_value", "max_value", "avg_value")
+    places = spark.sql("SELECT 's' station, 'c' city, 't' state, 'x' country, 1.0D latitude, 2.0D longitude")
+    daily = clean.fill_station_gaps(clean.attach_observations(clean.build_grid(readings, places), readings))
+    plan = _plan(daily).split("Subquery")[0]
+    assert plan.count("Sort [") == 1 and "ENSURE_REQUIREMENTS" not in plan.split("Sort [")[0]
+    assert [r.is_imputed for r in daily.orderBy("date").collect()] == [False, True, True, False]
