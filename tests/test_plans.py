@@ -41,7 +41,10 @@ def test_fill_chain_shuffles_the_grid_once_and_runs_no_python(spark):
     assert "EvalPython" not in plan and "PythonUDF" not in plan
     series_exchanges = [line for line in plan.splitlines()
                         if "Exchange hashpartitioning(station" in line and "pollutant_id" in line]
-    assert len(series_exchanges) == 1
+    # The series and the readings are dealt out; days are listed after that, so the grid itself is never shuffled.
+    assert len(series_exchanges) == 2
+    assert plan.count("Generate explode(sequence(") == 1
+    assert plan.index("Generate explode(sequence(") < plan.index(series_exchanges[0])
     assert "SortMergeJoin" not in plan
 
 
