@@ -12,6 +12,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from airlens.operators import forecast
 from airlens.plans import jobs
 
 
@@ -87,3 +88,16 @@ def test_report_text_follows_each_row(spark, data):
         assert r.unit == ("mg/m³" if r.pollutant_id == "CO" else "µg/m³")
         assert r.direction == ("up" if r.delta > 0 else "down" if r.delta < 0 else "flat")
         assert r.change_text.startswith("+") == (r.delta > 0)
+
+
+def test_a_names_cities_are_compared_and_ranked_in_one_place(spark):
+    # Names and cities made up for the test.
+    asked = spark.createDataFrame([(1, "Alpho", "CO"), (2, "Alpho", "CO"), (3, "Bta", "NO2")], "request_id long, name string, pollutant string")
+    unresolved = spark.createDataFrame([(1, None), (2, None), (3, None)], "request_id long, city string")
+    cities = spark.createDataFrame([("CO", "Alpha"), ("CO", "Beta"), ("NO2", "Beta")], "pollutant_id string, city string")
+    out = forecast.suggest_similar_cities(asked, unresolved, cities)
+    assert sorted((r.request_id, r.position, r.city, r.distance) for r in out.collect()) == [
+        (1, 1, "Alpha", 1), (1, 2, "Beta", 5), (2, 1, "Alpha", 1), (2, 2, "Beta", 5), (3, 1, "Beta", 1)]
+    plan = out._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    ranking = plan[plan.index("Window [row_number"):]
+    assert "Exchange" not in ranking[:ranking.index("HashJoin")]
