@@ -48,6 +48,8 @@ _NOT_LETTERS = re.compile(r"[\W\d_]+")
 GRAM_BITS = 16
 # Distinct words whose scores a worker remembers.
 REMEMBERED = 400_000
+# Text labelled at once: the scores of its words by language take many times its size.
+SLICE_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -226,6 +228,12 @@ def _label_texts(texts: list[str], words: _WordScores, penalty: float):
     return names, score, spans
 
 
+def _label_batches(batches: Iterable[pa.RecordBatch], text: str, words: _WordScores, penalty: float) -> Iterator[tuple]:
+    """Slices of the batches, each with what _label_texts gives for it."""
+    for batch in text_slices(batches, text, SLICE_BYTES):
+        yield batch, _label_texts(texts_of(batch, text), words, penalty)
+
+
 def label_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text", penalty: float = 12.0) -> DataFrame:
     """key, lang_pred, score and spans of every text.
 
@@ -241,8 +249,7 @@ def label_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id",
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _WordScores(shared.value)
         names = np.array([*shared.value.languages, UNDETERMINED], dtype=object)
-        for batch in text_slices(batches, "text"):
-            lang, score, (of, label_, first, n) = _label_texts(texts_of(batch, "text"), words, penalty)
+        for batch, (lang, score, (of, label_, first, n)) in _label_batches(batches, "text", words, penalty):
             offsets = np.searchsorted(of, np.arange(batch.num_rows + 1)).astype(np.int32)
             items = pa.StructArray.from_arrays(
                 [pa.array(names[label_], pa.string()), pa.array(first, pa.int64()), pa.array(n, pa.int64())], fields=list(span))
@@ -261,8 +268,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _WordScores(shared.value)
-        for batch in text_slices(batches, text):
-            _, score, _ = _label_texts(texts_of(batch, text), words, penalty)
+        for batch, (_, score, _) in _label_batches(batches, text, words, penalty):
             yield batch.filter(pa.array((score > 0) & (score >= min_score)))
 
     return docs.mapInArrow(keep, docs.schema)
