@@ -2,7 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from airlens.functions.columns import calendar_columns, coerce_number, marker_colour, parse_timestamp, two_decimals
+from airlens.functions.columns import calendar_columns, coerce_number, marker_colour, parse_timestamp, pollutant_key_col, two_decimals
 
 
 def test_parse_timestamp_forms(spark):
@@ -39,3 +39,12 @@ def test_marker_colour_bounds_inclusive(spark):
 def test_two_decimals_has_no_negative_zero(spark):
     df = spark.createDataFrame([(-0.0,), (1.5,), (-2.345,)], "v double")
     assert [r.t for r in df.select(two_decimals(F.col("v")).alias("t")).collect()] == ["0.00", "1.50", "-2.35"]
+
+
+def test_usual_pollutant_keys_need_no_case_table(spark):
+    ids = spark.createDataFrame([("PM2.5",), ("NH3",), ("a.B c",), ("NO.É",), ("",), (None,)], "p string")
+    keys = ids.select(pollutant_key_col("p").alias("k"))
+    assert [r.k for r in keys.collect()] == ["pm25", "nh3", "ab c", "noé", "", None]
+    # lower() stands only behind the test for other letters.
+    plan = keys._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 <= plan.find("CASE WHEN") < plan.find("lower(")
