@@ -83,6 +83,16 @@ def test_untouched_partitions_keep_their_files(spark, history, store):
     assert files() == before
 
 
+def test_the_old_table_is_not_dealt_out_by_day(spark, history, store, tmp_path, capsys):
+    read = lambda batch: clean.latest_per_day(clean.drop_bad_timestamps(history(batch)))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        daily_store.changed_rows(daily_store.read_daily(spark, store), read(OLD), read(BATCHES["a gap is filled"]), str(tmp_path / "plan")).explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "hashpartitioning(date" not in capsys.readouterr().out
+
+
 def test_landed_pages_change_the_daily_table(spark, sf0001):
     changes = jobs.daily_table_changes(spark, sf0001)
     assert changes.where("change = 'added'").count() > 0
