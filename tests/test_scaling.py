@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from airlens.operators.scaling import robust_scale
+from airlens.operators.scaling import robust_scale, value_ranges
 
 
 def _rows(spark, by_pollutant):
@@ -48,3 +48,14 @@ def test_approximate_quantiles_lie_within_one_hundredth_of_their_rank(spark, val
             low, high = max(1, math.floor((q - 0.01) * len(v))), min(len(v), math.ceil((q + 0.01) * len(v)))
             assert v[low - 1] <= x <= v[high - 1]
         assert r.iqr == (r.q75 - r.q25 or 1.0)
+
+
+def test_ranges_follow_the_order_of_values():
+    values = np.array([-np.inf, -40.0, -39.0, -1e-300, -0.0, 0.0, 1e-300, 0.5, 39.0, 40.0, np.inf, np.nan])
+    ranges = value_ranges(values)
+    assert (np.diff(ranges) >= 0).all() and ranges[4] == ranges[5] and ranges[-1] > ranges[-2]
+
+
+def test_exact_quantiles_read_wide_rows(spark, values, capsys):
+    robust_scale(*_rows(spark, values), ["a", "b"]).explain()
+    assert "Expand" not in capsys.readouterr().out  # one row per value and feature
