@@ -6,7 +6,7 @@ import io
 
 import pytest
 
-from airlens.operators import clean, explore
+from airlens.operators import clean, explore, forecast
 from airlens.plans import jobs
 
 
@@ -74,3 +74,14 @@ def test_stations_are_ranked_in_ranges_not_in_one_task(spark):
         for k, v in before.items():
             spark.conf.set(k, v)
     assert got == sorted((state, n, n, name or "") for state in ("", "North", "South") for name, n in order.items())
+
+
+def test_station_map_hashes_station_days_and_trims_only_places(spark):
+    days = spark.createDataFrame(
+        [(" Park", "North", "Alpha", dt.date(2026, 3, 1)), ("Park", "North ", "Beta ", dt.date(2026, 3, 2)),
+         ("Park", "North", "Alpha", dt.date(2026, 3, 2)), ("Mill", None, "Gamma", dt.date(2026, 3, 1)), (" ", "North", "Alpha", dt.date(2026, 3, 3))],
+        "station string, state string, city string, date date")
+    mapped = forecast.station_city_map(days)
+    first = [line for line in _plan(mapped).splitlines() if "Aggregate(" in line][-1]
+    assert "HashAggregate(keys=[station" in first and "city" in first
+    assert sorted(map(tuple, mapped.collect())) == [("Mill", "", "Gamma"), ("Park", "North", "Beta")]
