@@ -8,6 +8,7 @@ import pytest
 
 from airlens.operators import clean, explore, forecast
 from airlens.plans import jobs
+from airlens.plans.stages import build_feature_set
 
 
 def _plan(df):
@@ -85,3 +86,9 @@ def test_station_map_hashes_station_days_and_trims_only_places(spark):
     first = [line for line in _plan(mapped).splitlines() if "Aggregate(" in line][-1]
     assert "HashAggregate(keys=[station" in first and "city" in first
     assert sorted(map(tuple, mapped.collect())) == [("Mill", "", "Gamma"), ("Park", "North", "Beta")]
+
+
+def test_feature_stage_does_not_fuse_plans_too_large_to_compile(spark):
+    spark.conf.unset("spark.sql.codegen.hugeMethodLimit")
+    build_feature_set(spark, spark.range(1))
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
